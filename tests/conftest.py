@@ -72,10 +72,35 @@ def rows_of(df) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
+def _rounded(con, relation: str) -> str:
+    cols = con.execute(f"DESCRIBE SELECT * FROM {relation}").fetchall()
+    parts = []
+    for name, ctype, *_ in cols:
+        q = f'"{name}"'
+        parts.append(f"round({q}, 9) AS {q}" if ctype in ("DOUBLE", "FLOAT") else q)
+    return f"SELECT {', '.join(parts)} FROM {relation}"
+
+
 def assert_same_rows(spark_df, sql: str, base: str, ordered: bool = False) -> None:
-    got = rows_of(spark_df)
-    want = [tuple(_norm(v) for v in r) for r in duck(base).execute(sql).fetchall()]
-    if not ordered:
-        got, want = sorted(got, key=repr), sorted(want, key=repr)
-    assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    """The DataFrame holds the same rows as the DuckDB statement (as a bag, or in order).
+
+    The Spark result is written to Parquet and compared inside DuckDB, doubles to 9 places.
+    """
+    if ordered:
+        got = rows_of(spark_df)
+        want = [tuple(_norm(v) for v in r) for r in duck(base).execute(sql).fetchall()]
+        assert len(got) == len(want), (len(got), len(want))
+        assert got == want
+        return
+    out = os.path.join(tempfile.mkdtemp(prefix="basketry-result-"), "result")
+    spark_df.write.parquet(out)
+    con = duck(base)
+    con.execute(f"CREATE VIEW got AS {_rounded(con, f'read_parquet(\'{out}/*.parquet\')')}")
+    con.execute(f"CREATE TABLE want_raw AS {sql}")
+    con.execute(f"CREATE VIEW want AS {_rounded(con, 'want_raw')}")
+    n_got = con.execute("SELECT count(*) FROM got").fetchone()[0]
+    n_want = con.execute("SELECT count(*) FROM want").fetchone()[0]
+    assert n_got == n_want, (n_got, n_want)
+    extra = con.execute("SELECT * FROM (SELECT * FROM got EXCEPT ALL SELECT * FROM want) LIMIT 5").fetchall()
+    missing = con.execute("SELECT * FROM (SELECT * FROM want EXCEPT ALL SELECT * FROM got) LIMIT 5").fetchall()
+    assert not extra and not missing, (extra, missing)
