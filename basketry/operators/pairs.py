@@ -58,7 +58,7 @@ def _pairs_of_sorted_set(df: DataFrame, keys: list[str], arr: str,
 
 
 def _pairs_small(rows: DataFrame, keys: list[str], p1: str, p2: str) -> DataFrame:
-    baskets = rows.groupBy(*keys).agg(F.array_sort(F.collect_set(_ITEM)).alias("_items"))
+    baskets = rows.groupBy(*keys).agg(F.sort_array(F.collect_set(_ITEM)).alias("_items"))
     return _pairs_of_sorted_set(baskets, keys, "_items", p1, p2)
 
 
@@ -77,7 +77,7 @@ def _pairs_blocked(items: DataFrame, keys: list[str], block_size: int,
     spread = spread.select(*keys, _ITEM, "_b",
                            F.least("_b", "_o").alias("_lo"), F.greatest("_b", "_o").alias("_hi"))
     groups = spread.groupBy(*keys, "_lo", "_hi").agg(
-        F.array_sort(F.collect_set(F.when(F.col("_b") == F.col("_lo"), F.col(_ITEM)))).alias("_a"),
+        F.sort_array(F.collect_set(F.when(F.col("_b") == F.col("_lo"), F.col(_ITEM)))).alias("_a"),
         F.collect_set(F.when(F.col("_b") == F.col("_hi"), F.col(_ITEM))).alias("_c"),
     )
     same = _pairs_of_sorted_set(groups.where(F.col("_lo") == F.col("_hi")), keys, "_a", p1, p2)
