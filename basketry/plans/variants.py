@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import labels as L
 from ..functions.names import clean_code
 from ..operators import baskets as B
 from ..operators import pairs as P
@@ -147,6 +148,14 @@ def pair_count_histogram(spark: SparkSession, base: str) -> DataFrame:
     return counts.groupBy("count").agg(F.count(F.lit(1)).alias("pairs"))
 
 
+def shopper_span_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per shopper, whole seconds from first to last order, and that span as a label."""
+    headers = T.order_headers(spark, base, "shopper_id", "order_ts")
+    spans = headers.groupBy("shopper_id").agg(
+        L.whole_seconds_between(F.min("order_ts"), F.max("order_ts")).alias("span_seconds"))
+    return spans.withColumn("span_label", L.duration_label("span_seconds"))
+
+
 # DuckDB SQL stating the same results, used by the tests as an independent check.
 _FACTS = """
 facts AS (SELECT order_id, any_value(shopper_id) AS shopper_id, any_value(order_number) AS order_number,
@@ -244,3 +253,10 @@ counts AS (SELECT a.product_id, b.product_id, count(*) AS count
            GROUP BY 1, 2)
 SELECT count, count(*) AS pairs FROM counts GROUP BY count
 """
+
+SHOPPER_SPAN_REPORT_SQL = """
+SELECT shopper_id, s AS span_seconds,
+  concat(s // 3600, ' hours ', (s // 60) % 60, ' minutes ', s % 60, ' seconds') AS span_label
+FROM (SELECT shopper_id, (epoch_us(max(order_ts)) - epoch_us(min(order_ts))) // 1000000 AS s
+      FROM order_headers GROUP BY shopper_id)
+"""
