@@ -31,3 +31,12 @@ def test_matches_sql(spark, sf001, mod, name):
 @pytest.mark.parametrize("mod,name", CASES, ids=[c[1] for c in CASES])
 def test_odd_tables(spark, odd, mod, name):
     assert_same_rows(getattr(mod, name)(spark, odd), getattr(mod, name.upper() + "_SQL"), odd)
+
+
+CART = ["cart_add_pairs", "cart_abandonment_by_product", "product_funnel"]
+
+
+@pytest.mark.parametrize("name", CART)
+def test_cart_jobs(spark, sf001, name):
+    from basketry.plans import cart as K
+    assert_same_rows(getattr(K, name)(spark, sf001), getattr(K, name.upper() + "_SQL"), sf001)
