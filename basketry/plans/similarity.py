@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from ..functions.names import clean_name
 from ..operators import pairs as P
+from ..session import bounded_broadcast
 from ..sources import tables as T
 
+# Largest per-product table broadcast to the pair rows.
+PRODUCT_BROADCAST_ROWS = 5_000_000
 TOP_PARTNERS = 10
 TOP_PRODUCTS = 20
 COMPLETIONS = 5
@@ -38,8 +41,12 @@ def product_order_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def with_product_orders(counts: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add n1 and n2, the order counts of product1 and product2, to pair counts."""
-    n = orders.select("product_id", "order_count")
+    """Add n1 and n2, the order counts of product1 and product2, to pair counts.
+
+    The per-product table (one row per product) is materialised once and broadcast to both
+    joins when its measured row count is within bounds; otherwise both joins shuffle.
+    """
+    n, _ = bounded_broadcast(orders.select("product_id", "order_count"), PRODUCT_BROADCAST_ROWS)
     return (counts
             .join(n.select(F.col("product_id").alias("product1"), F.col("order_count").alias("n1")),
                   "product1")
