@@ -29,8 +29,8 @@ def order_facts(spark: SparkSession, base: str) -> DataFrame:
     headers = T.order_headers(spark, base, "order_id", "shopper_id", "order_number",
                               "order_ts", "status", "updated_at")
     return headers.groupBy("order_id").agg(
-        F.first("shopper_id").alias("shopper_id"),
-        F.first("order_number").alias("order_number"),
+        F.min("shopper_id").alias("shopper_id"),
+        F.min("order_number").alias("order_number"),
         F.min("order_ts").alias("order_ts"),
         F.max_by("status", "updated_at").alias("status"),
     )

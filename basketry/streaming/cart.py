@@ -45,19 +45,33 @@ def _fresh_events(batch: DataFrame, seen: DataFrame) -> DataFrame:
     return first.join(seen, "event_id", "left_anti")
 
 
-def merge_sessions(intervals: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Merge a shopper's intervals (sessions and single events) that lie within ``gap``."""
-    w = Window.partitionBy("shopper_id").orderBy("session_start", "session_end")
+def _merge_within(intervals: DataFrame, keys: list[str], gap: timedelta) -> DataFrame:
+    """Merge intervals of the same ``keys`` that lie within ``gap`` of each other."""
+    w = Window.partitionBy(*keys).orderBy("session_start", "session_end")
     reach = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     limit = reach + F.expr(f"INTERVAL {int(gap.total_seconds())} SECONDS")
     starts = F.when(reach.isNull() | (F.col("session_start") > limit), 1).otherwise(0)
     numbered = intervals.withColumn("_new", starts).withColumn(
         "_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("shopper_id", "_sid").agg(
+    return numbered.groupBy(*keys, "_sid").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
         F.sum("events").alias("events"), F.sum("adds").alias("adds")).drop("_sid")
 
 
+def merge_sessions(intervals: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Merge a shopper's intervals (sessions and single events) that lie within ``gap``.
+
+    Merging intervals is associative, so it runs in two steps: first within each shopper and
+    day of the interval's start, which spreads a shopper with very many events over many
+    tasks, then per shopper over the partial sessions, which joins sessions crossing
+    midnight and is far smaller than the events.
+    """
+    daily = intervals.withColumn("_day", F.to_date("session_start"))
+    partial = _merge_within(daily, ["shopper_id", "_day"], gap).drop("_day")
+    return _merge_within(partial, ["shopper_id"], gap).select(
+        "shopper_id", "session_start", "session_end", "events", "adds")
+
+
 class SessionStore:
     """Open and closed sessions of a cart-event stream, with seen event ids."""
 
