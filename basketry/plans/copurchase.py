@@ -51,6 +51,14 @@ def pair_ranking(spark: SparkSession, base: str) -> DataFrame:
     return P.pair_ranking(pair_counts(spark, base))
 
 
+def pair_result_table(spark: SparkSession, base: str) -> DataFrame:
+    """Pair counts as the classic result table: ``product1, product2, count``, all 32-bit.
+
+    The casts are checked (ANSI mode), so an id or count beyond 32 bits raises.
+    """
+    return P.pair_result_table(pair_counts(spark, base), id_type="int", count_type="int")
+
+
 def purchase_record_count(spark: SparkSession, base: str) -> DataFrame:
     """Number of purchase rows read, before any de-duplication."""
     return T.order_lines(spark, base, "order_id").agg(F.count(F.lit(1)).alias("record_count"))
@@ -143,6 +151,11 @@ SELECT a.order_id, a.product_id AS product1, b.product_id AS product2
 FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id
 """
 
+PAIR_RESULT_TABLE_SQL = """
+SELECT CAST(product1 AS INTEGER) AS product1, CAST(product2 AS INTEGER) AS product2,
+       CAST(count AS INTEGER) AS count FROM (""" + PAIR_COUNTS_SQL + """)
+"""
+
 PAIR_RANKING_SQL = PAIR_COUNTS_SQL + " ORDER BY count DESC, product1, product2"
 
 PURCHASE_RECORD_COUNT_SQL = "SELECT count(*) AS record_count FROM order_lines"

@@ -27,10 +27,11 @@ ROLLING_DAYS = 28
 def order_facts(spark: SparkSession, base: str) -> DataFrame:
     """One row per order of the change log: shopper, order number, order time, current status."""
     headers = T.order_headers(spark, base, "order_id", "shopper_id", "order_number",
-                              "order_ts", "status", "updated_at")
+                              "order_ts", "store_id", "status", "updated_at")
     return headers.groupBy("order_id").agg(
         F.min("shopper_id").alias("shopper_id"),
         F.min("order_number").alias("order_number"),
+        F.min("store_id").alias("store_id"),
         F.min("order_ts").alias("order_ts"),
         F.max_by("status", "updated_at").alias("status"),
     )
@@ -88,6 +89,13 @@ def pair_counts_by_region(spark: SparkSession, base: str) -> DataFrame:
         "region", "product1", "product2", "count")
 
 
+def pair_counts_by_store(spark: SparkSession, base: str) -> DataFrame:
+    """Pair counts per store, for store-level assortment and shelf planning."""
+    lines = _lines_with(spark, base, "store_id")
+    return P.pair_counts(lines, ["order_id", "store_id"], group_cols=["store_id"]).select(
+        "store_id", "product1", "product2", "count")
+
+
 def pair_counts_rolling_28d(spark: SparkSession, base: str) -> DataFrame:
     """For every order day d, pair counts over orders of days d-27 .. d.
 
@@ -202,6 +210,15 @@ LEFT JOIN regions r ON r.shopper_id = a.shopper_id
 GROUP BY 1, 2, 3
 """
 
+PAIR_COUNTS_BY_STORE_SQL = """
+WITH facts AS (SELECT order_id, min(store_id) AS store_id FROM order_headers GROUP BY order_id),
+items AS (SELECT DISTINCT f.store_id, l.order_id, l.product_id FROM order_lines l JOIN facts f USING (order_id)
+          WHERE l.product_id IS NOT NULL)
+SELECT a.store_id, a.product_id AS product1, b.product_id AS product2, count(*) AS count
+FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY 1, 2, 3
+"""
+
 PAIR_COUNTS_ROLLING_28D_SQL = "WITH " + _FACTS + """,
 daily AS (SELECT CAST(a.order_ts AS DATE) AS day, a.product_id AS product1, b.product_id AS product2,
                  count(*) AS count

@@ -30,3 +30,11 @@ def test_matches_sql(spark, sf001, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_odd_tables(spark, odd, name, sql):
     assert_same_rows(getattr(V, name)(spark, odd), sql, odd)
+
+
+def test_pair_counts_by_store(spark, sf001):
+    assert_same_rows(V.pair_counts_by_store(spark, sf001), V.PAIR_COUNTS_BY_STORE_SQL, sf001)
+
+
+def test_shopper_span_report(spark, odd):
+    assert_same_rows(V.shopper_span_report(spark, odd), V.SHOPPER_SPAN_REPORT_SQL, odd)
