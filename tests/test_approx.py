@@ -6,7 +6,6 @@ import pandas as pd
 import pytest
 
 from basketry.plans import approx as A
-from basketry.plans import copurchase as C
 
 from .conftest import duck
 

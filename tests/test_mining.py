@@ -7,7 +7,6 @@ import math
 import tempfile
 
 import numpy as np
-import pytest
 
 from basketry.plans import graph as G
 from basketry.plans import itemsets as I
