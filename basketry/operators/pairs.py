@@ -102,10 +102,11 @@ def expand_pairs(df: DataFrame, basket_cols: str | Sequence[str] = "order_id",
     rows = df.select(*keys, F.col(item).alias(_ITEM)).where(F.col(_ITEM).isNotNull())
 
     line_counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lines"))
-    candidates, n_candidates = bounded_broadcast(
-        line_counts.where(F.col("_lines") > block_size).select(*keys), broadcast_rows)
-    if n_candidates == 0:
+    over = line_counts.where(F.col("_lines") > block_size).select(*keys)
+    # the usual case, no basket above a block, costs one aggregation and nothing written
+    if over.isEmpty():
         return _pairs_small(rows, keys, p1, p2)
+    candidates, _ = bounded_broadcast(over, broadcast_rows)
 
     cand_rows = _null_safe_join(rows, candidates, keys, "left_semi")
     cand_items = cand_rows.distinct()
