@@ -48,11 +48,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
 def output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's written output.
 
-    It lies in the session's shared checkpoint folder when one is set, and otherwise in a new
-    local temporary folder (local sessions only).  Each call gets its own folder, which is
-    kept, because DataFrames read back from it are lazy.
+    It lies in the session's shared checkpoint folder when one is set.  A local session
+    without one gets a new local temporary folder; a cluster session without one is refused,
+    as its executors could not share a machine-local folder.  Each call gets its own folder,
+    which is kept, because DataFrames read back from it are lazy.
     """
     base = checkpoint_dir(spark)
     if base:
         return f"{base.rstrip('/')}/basketry-output/{name}-{uuid.uuid4().hex}"
+    master = spark.sparkContext.master
+    if not master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder for jobs that write output")
     return tempfile.mkdtemp(prefix=f"basketry-{name}-")
