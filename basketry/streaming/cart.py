@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from ..session import output_dir
 from ..sources import tables as T
-from .store import BatchLog, read_batches, read_parquet_stream, run_available, write_batch
+from .store import (BatchLog, history_for, read_batches, read_parquet_stream, run_available,
+                    write_batch)
 
 SESSION_GAP = timedelta(minutes=30)
 LATENESS = timedelta(days=1)
@@ -90,7 +91,7 @@ class SessionStore:
         if batch_id in committed:
             return False
         seen = read_batches(self.spark, f"{self.root}/seen", committed, SEEN_SCHEMA)
-        fresh = _fresh_events(batch, seen)
+        fresh = _fresh_events(batch, history_for(seen, batch, ["event_id"]))
         points = fresh.select(
             "shopper_id", F.col("event_ts").alias("session_start"), F.col("event_ts").alias("session_end"),
             F.lit(1).cast("long").alias("events"),
@@ -140,7 +141,7 @@ class TrendStore:
         if batch_id in committed:
             return False
         seen = read_batches(self.spark, f"{self.root}/seen", committed, SEEN_SCHEMA)
-        fresh = _fresh_events(batch, seen)
+        fresh = _fresh_events(batch, history_for(seen, batch, ["event_id"]))
         adds = (fresh.where((F.lower("event_type") == ADD) & F.col("product_id").isNotNull())
                 .groupBy(F.date_trunc("hour", "event_ts").cast("timestamp_ntz").alias("window_start"),
                          "product_id")
