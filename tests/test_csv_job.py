@@ -140,3 +140,9 @@ def test_ingest_loads_each_file_once(spark):
     ingest_csv_files(spark, root, target)
     assert len(read_purchases(spark, paths).collect()) == 4
     assert spark.read.parquet(paths.quarantine).count() == 1
+
+
+def test_file_names_with_odd_characters(spark):
+    root = write_files({"ex ports/ä+b/f 1%.csv": b"1,2\n3,4"})
+    got = [tuple(r) for r in scan_numbered_lines(spark, root, root).orderBy("line_no").collect()]
+    assert got == [("ex ports/ä+b/f 1%.csv", 1, "1,2"), ("ex ports/ä+b/f 1%.csv", 2, "3,4")]
