@@ -2,7 +2,9 @@
 
 Both jobs read the cart events as a stream and keep their state as per-batch Parquet folders
 under a commit log (see ``store``), so they resume after a stop without losing or repeating
-events.  Redelivered events are dropped against the ids already seen.
+events.  Redelivered events are dropped against the ids already seen; only batches still
+inside the lateness allowance are consulted, and events older than the watermark (beyond
+the allowance) are not counted.
 
 Sessions: a shopper's events form one session while each gap to the next event is at most
 30 minutes.  Open sessions are kept as intervals with their counts; each batch merges its
@@ -37,6 +39,36 @@ SEEN_SCHEMA = "event_id BIGINT"
 TREND_SCHEMA = "window_start TIMESTAMP_NTZ, product_id BIGINT, adds BIGINT"
 
 
+def _watermark(facts: list) -> datetime | None:
+    """The latest event time of the committed batches minus the lateness allowance."""
+    stamps = [datetime.fromisoformat(r["max_event_ts"]) for r in facts if r["max_event_ts"]]
+    return max(stamps) - LATENESS if stamps else None
+
+
+def _live_batches(facts: list, mark: datetime | None) -> list[int]:
+    """Committed batches that may still hold ids of events inside the lateness allowance.
+
+    A batch whose newest event is older than the watermark holds only ids that no allowed
+    copy can repeat, so its seen ids need not be read again: the state read per batch stays
+    bounded by the allowance instead of growing with the whole stream.
+    """
+    return sorted(r["batch_id"] for r in facts
+                  if mark is None or (r["max_event_ts"] and datetime.fromisoformat(r["max_event_ts"]) >= mark))
+
+
+def _on_time(events: DataFrame, mark: datetime | None) -> DataFrame:
+    """Events not older than the watermark (later ones exceed the lateness allowance)."""
+    if mark is None:
+        return events
+    return events.where(F.col("event_ts") >= F.lit(mark.isoformat(sep=" ")).cast("timestamp_ntz"))
+
+
+def _batch_max(fresh: DataFrame, facts: list) -> str | None:
+    top = fresh.agg(F.max("event_ts").cast("string")).first()[0]
+    known = [r["max_event_ts"] for r in facts if r["max_event_ts"]] + ([top] if top else [])
+    return max(known, key=datetime.fromisoformat) if known else None
+
+
 def _fresh_events(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """The batch's events not seen before, one row per event_id (its earliest arrival)."""
     first = batch.groupBy("event_id").agg(
@@ -90,18 +122,17 @@ class SessionStore:
         committed = sorted(r["batch_id"] for r in facts)
         if batch_id in committed:
             return False
-        seen = read_batches(self.spark, f"{self.root}/seen", committed, SEEN_SCHEMA)
-        fresh = _fresh_events(batch, history_for(seen, batch, ["event_id"]))
+        mark = _watermark(facts)
+        seen = read_batches(self.spark, f"{self.root}/seen", _live_batches(facts, mark), SEEN_SCHEMA)
+        fresh = _on_time(_fresh_events(batch, history_for(seen, batch, ["event_id"])), mark)
         points = fresh.select(
             "shopper_id", F.col("event_ts").alias("session_start"), F.col("event_ts").alias("session_end"),
             F.lit(1).cast("long").alias("events"),
             F.when(F.lower("event_type") == ADD, 1).otherwise(0).cast("long").alias("adds"))
         open_before = read_batches(self.spark, f"{self.root}/open", committed[-1:], SESSION_SCHEMA)
         sessions = merge_sessions(open_before.unionByName(points))
-        batch_max = fresh.agg(F.max("event_ts").cast("string")).first()[0]
-        known = [r["max_event_ts"] for r in facts if r["max_event_ts"] is not None]
-        stamps = [datetime.fromisoformat(t) for t in known + ([batch_max] if batch_max else [])]
-        latest = max(stamps, default=None)
+        latest_text = _batch_max(fresh, facts)
+        latest = datetime.fromisoformat(latest_text) if latest_text else None
         if latest is None:
             closed_now = F.lit(False)
         else:
@@ -137,18 +168,21 @@ class TrendStore:
         self.log = BatchLog(spark, self.root)
 
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
-        committed = self.log.committed()
-        if batch_id in committed:
+        facts = self.log.facts()
+        facts = [] if facts is None else facts.select("batch_id", "max_event_ts").collect()
+        if batch_id in {r["batch_id"] for r in facts}:
             return False
-        seen = read_batches(self.spark, f"{self.root}/seen", committed, SEEN_SCHEMA)
-        fresh = _fresh_events(batch, history_for(seen, batch, ["event_id"]))
+        mark = _watermark(facts)
+        seen = read_batches(self.spark, f"{self.root}/seen", _live_batches(facts, mark), SEEN_SCHEMA)
+        fresh = _on_time(_fresh_events(batch, history_for(seen, batch, ["event_id"])), mark)
         adds = (fresh.where((F.lower("event_type") == ADD) & F.col("product_id").isNotNull())
                 .groupBy(F.date_trunc("hour", "event_ts").cast("timestamp_ntz").alias("window_start"),
                          "product_id")
                 .agg(F.count(F.lit(1)).alias("adds")))
         write_batch(adds, f"{self.root}/deltas", batch_id)
         write_batch(fresh.select("event_id"), f"{self.root}/seen", batch_id)
-        self.log.commit(batch_id)
+        self.log.commit(batch_id, "committed BOOLEAN, max_event_ts STRING",
+                        max_event_ts=_batch_max(fresh, facts))
         return True
 
     def top_products(self, n: int = TOP_PRODUCTS) -> DataFrame:

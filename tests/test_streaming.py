@@ -144,3 +144,23 @@ def test_windowed_stream_drops_only_late_lines(spark, sf001, line_files):
                        ["window_start", "product1", "product2"], "left")
     assert joined.where(F.col("full").isNull() | (F.col("count") > F.col("full"))).count() == 0
     assert dropped.count() > 0
+
+
+def test_cart_state_bounded_by_allowance(spark):
+    # made-up cart events: times are chosen to straddle the one-day lateness allowance
+    from datetime import datetime
+    cols = "event_id BIGINT, shopper_id BIGINT, event_type STRING, product_id BIGINT, event_ts TIMESTAMP_NTZ, arrival_ts TIMESTAMP_NTZ"
+
+    def batch(rows):
+        return spark.createDataFrame(rows, cols)
+    d = datetime
+    store = CS.TrendStore(spark, tempfile.mkdtemp(prefix="allow-"))
+    store.merge(batch([(1, 7, "add_to_cart", 5, d(2025, 1, 1, 10), d(2025, 1, 1, 10))]), 0)
+    store.merge(batch([(2, 7, "add_to_cart", 5, d(2025, 1, 5, 10), d(2025, 1, 5, 10))]), 1)
+    # event 3 is older than the watermark (day 4, 10:00): beyond the allowance, not counted;
+    # event 4 is inside it and counts once although delivered twice
+    store.merge(batch([(3, 7, "add_to_cart", 5, d(2025, 1, 2, 10), d(2025, 1, 5, 11)),
+                       (4, 7, "ADD_TO_CART", 5, d(2025, 1, 4, 12), d(2025, 1, 5, 11))]), 2)
+    store.merge(batch([(4, 7, "add_to_cart", 5, d(2025, 1, 4, 12), d(2025, 1, 5, 12))]), 3)
+    got = sorted((r["window_start"], r["adds"]) for r in store.top_products().collect())
+    assert got == [(d(2025, 1, 1, 10), 1), (d(2025, 1, 4, 12), 1), (d(2025, 1, 5, 10), 1)]
