@@ -57,12 +57,18 @@ def _pairs_of_sorted_set(df: DataFrame, keys: list[str], arr: str,
     return first.select(*keys, p1, F.explode(rest).alias(p2))
 
 
-def _pairs_small(rows: DataFrame, keys: list[str], p1: str, p2: str) -> DataFrame:
-    baskets = rows.groupBy(*keys).agg(F.sort_array(F.collect_set(_ITEM)).alias("_items"))
-    return _pairs_of_sorted_set(baskets, keys, "_items", p1, p2)
+def _carried(attrs: list[str]) -> list:
+    """Basket attributes taken along an aggregation by basket key (one value per basket)."""
+    return [F.min(a).alias(a) for a in attrs]
 
 
-def _pairs_blocked(items: DataFrame, keys: list[str], block_size: int,
+def _pairs_small(rows: DataFrame, keys: list[str], attrs: list[str], p1: str, p2: str) -> DataFrame:
+    baskets = rows.groupBy(*keys).agg(*_carried(attrs),
+                                      F.sort_array(F.collect_set(_ITEM)).alias("_items"))
+    return _pairs_of_sorted_set(baskets, keys + attrs, "_items", p1, p2)
+
+
+def _pairs_blocked(items: DataFrame, keys: list[str], attrs: list[str], block_size: int,
                    p1: str, p2: str) -> DataFrame:
     """Pairs of big baskets, one group per basket and pair of hash blocks.
 
@@ -72,40 +78,52 @@ def _pairs_blocked(items: DataFrame, keys: list[str], block_size: int,
     """
     nblocks = F.ceil(F.col("_k") / F.lit(block_size)).cast("int")
     blk = F.pmod(F.xxhash64(_ITEM), nblocks.cast("long")).cast("int")
-    spread = items.select(*keys, _ITEM, blk.alias("_b"),
+    spread = items.select(*keys, *attrs, _ITEM, blk.alias("_b"),
                           F.explode(F.sequence(F.lit(0), nblocks - 1)).alias("_o"))
-    spread = spread.select(*keys, _ITEM, "_b",
+    spread = spread.select(*keys, *attrs, _ITEM, "_b",
                            F.least("_b", "_o").alias("_lo"), F.greatest("_b", "_o").alias("_hi"))
     groups = spread.groupBy(*keys, "_lo", "_hi").agg(
+        *_carried(attrs),
         F.sort_array(F.collect_set(F.when(F.col("_b") == F.col("_lo"), F.col(_ITEM)))).alias("_a"),
         F.collect_set(F.when(F.col("_b") == F.col("_hi"), F.col(_ITEM))).alias("_c"),
     )
-    same = _pairs_of_sorted_set(groups.where(F.col("_lo") == F.col("_hi")), keys, "_a", p1, p2)
+    out = keys + attrs
+    same = _pairs_of_sorted_set(groups.where(F.col("_lo") == F.col("_hi")), out, "_a", p1, p2)
     cross = (groups.where(F.col("_lo") != F.col("_hi"))
-             .select(*keys, "_c", F.explode("_a").alias("_x"))
-             .select(*keys, "_x", F.explode("_c").alias("_y"))
-             .select(*keys, F.least("_x", "_y").alias(p1), F.greatest("_x", "_y").alias(p2)))
+             .select(*out, "_c", F.explode("_a").alias("_x"))
+             .select(*out, "_x", F.explode("_c").alias("_y"))
+             .select(*out, F.least("_x", "_y").alias(p1), F.greatest("_x", "_y").alias(p2)))
     return same.unionByName(cross)
 
 
 def expand_pairs(df: DataFrame, basket_cols: str | Sequence[str] = "order_id",
                  item: str = "product_id", p1: str = "product1", p2: str = "product2",
                  block_size: int = DEFAULT_BLOCK_SIZE,
-                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                 carry: str | Sequence[str] = (),
+                 bound_rows: DataFrame | None = None) -> DataFrame:
     """One row per basket and unordered pair of distinct products in it, ``p1 < p2``.
 
-    ``basket_cols`` identify a basket; extra attributes of the basket (its month, region,
-    source feed) may be listed too and are carried to the output.  Null products are
-    ignored and repeats count once.  Nothing is capped or sampled.
+    ``basket_cols`` identify a basket.  ``carry`` names attributes of the basket (its
+    month, region, store), one value per basket; they are taken along the grouping by basket
+    key instead of joining it, so a table already partitioned by the basket key (say by a
+    join on ``order_id``) needs no further shuffle.  Null products are ignored and repeats
+    count once.  Nothing is capped or sampled.
+
+    ``bound_rows`` may give a cheaper table with the same basket keys whose rows per basket
+    are at least the input's (say the raw lines before a join that only drops or annotates
+    rows); the search for big baskets then reads it instead of the input.
     """
     keys = _cols(basket_cols)
-    rows = df.select(*keys, F.col(item).alias(_ITEM)).where(F.col(_ITEM).isNotNull())
+    attrs = [a for a in _cols(carry) if a not in keys]
+    rows = df.select(*keys, *attrs, F.col(item).alias(_ITEM)).where(F.col(_ITEM).isNotNull())
 
-    line_counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lines"))
+    sized = rows if bound_rows is None else bound_rows.select(*keys)
+    line_counts = sized.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lines"))
     over = line_counts.where(F.col("_lines") > block_size).select(*keys)
     # the usual case, no basket above a block, costs one aggregation and nothing written
     if over.isEmpty():
-        return _pairs_small(rows, keys, p1, p2)
+        return _pairs_small(rows, keys, attrs, p1, p2)
     candidates, _ = bounded_broadcast(over, broadcast_rows)
 
     cand_rows = _null_safe_join(rows, candidates, keys, "left_semi")
@@ -114,12 +132,12 @@ def expand_pairs(df: DataFrame, basket_cols: str | Sequence[str] = "order_id",
         cand_items.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k")), broadcast_rows)
     big, n_big = bounded_broadcast(sizes.where(F.col("_k") > block_size), broadcast_rows)
     if n_big == 0:
-        return _pairs_small(rows, keys, p1, p2)
+        return _pairs_small(rows, keys, attrs, p1, p2)
 
     small_rows = _null_safe_join(rows, big, keys, "left_anti")
     big_items = _null_safe_join(cand_items, big, keys, "inner")
-    return (_pairs_small(small_rows, keys, p1, p2)
-            .unionByName(_pairs_blocked(big_items, keys, block_size, p1, p2)))
+    return (_pairs_small(small_rows, keys, attrs, p1, p2)
+            .unionByName(_pairs_blocked(big_items, keys, attrs, block_size, p1, p2)))
 
 
 def count_pairs(pairs: DataFrame, group_cols: str | Sequence[str] = (),
@@ -135,18 +153,19 @@ def count_pairs(pairs: DataFrame, group_cols: str | Sequence[str] = (),
 
 def pair_counts(df: DataFrame, basket_cols: str | Sequence[str] = "order_id",
                 item: str = "product_id", group_cols: str | Sequence[str] = (),
-                block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+                block_size: int = DEFAULT_BLOCK_SIZE,
+                bound_rows: DataFrame | None = None) -> DataFrame:
     """For every unordered pair of distinct products, the number of baskets holding both.
 
-    ``group_cols`` must be attributes of the basket (a subset of ``basket_cols``); counts
-    are then kept apart per group.
+    ``group_cols`` are attributes of the basket (one value per basket, such as its month);
+    counts are kept apart per group.  Group columns outside ``basket_cols`` are carried
+    along the basket grouping rather than added to its key.
     """
     keys = _cols(basket_cols)
     groups = _cols(group_cols)
-    for g in groups:
-        if g not in keys:
-            keys.append(g)
-    return count_pairs(expand_pairs(df, keys, item, block_size=block_size), groups)
+    carry = [g for g in groups if g not in keys]
+    pairs = expand_pairs(df, keys, item, block_size=block_size, carry=carry, bound_rows=bound_rows)
+    return count_pairs(pairs, groups)
 
 
 def pair_result_table(counts: DataFrame, id_type: str = "long", count_type: str = "long",

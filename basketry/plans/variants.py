@@ -37,23 +37,27 @@ def order_facts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _raw_lines(spark: SparkSession, base: str) -> DataFrame:
+    return T.order_lines(spark, base, "order_id", "product_id").where(F.col("product_id").isNotNull())
+
+
 def _lines_with(spark: SparkSession, base: str, *attrs: str) -> DataFrame:
-    lines = T.order_lines(spark, base, "order_id", "product_id").where(F.col("product_id").isNotNull())
     facts = order_facts(spark, base).select("order_id", *attrs)
-    return lines.join(facts, "order_id")
+    return _raw_lines(spark, base).join(facts, "order_id")
 
 
 def pair_counts_completed_orders(spark: SparkSession, base: str) -> DataFrame:
     """Pair counts over orders whose latest status is ``completed``."""
     lines = _lines_with(spark, base, "status").where(F.col("status") == "completed")
-    return P.pair_counts(lines)
+    return P.pair_counts(lines, bound_rows=_raw_lines(spark, base))
 
 
 def pair_counts_by_month(spark: SparkSession, base: str) -> DataFrame:
     """Pair counts per calendar month (first day of the month) of the order time."""
     lines = _lines_with(spark, base, "order_ts").withColumn(
         "month", F.trunc("order_ts", "month"))
-    return P.pair_counts(lines, ["order_id", "month"], group_cols=["month"]).select(
+    return P.pair_counts(lines, "order_id", group_cols=["month"],
+                          bound_rows=_raw_lines(spark, base)).select(
         "month", "product1", "product2", "count")
 
 
@@ -85,14 +89,16 @@ def pair_counts_by_region(spark: SparkSession, base: str) -> DataFrame:
     regions = T.shoppers(spark, base, "shopper_id", "region_code").select(
         "shopper_id", clean_code("region_code").alias("region"))
     lines = _lines_with(spark, base, "shopper_id").join(regions, "shopper_id", "left")
-    return P.pair_counts(lines, ["order_id", "region"], group_cols=["region"]).select(
+    return P.pair_counts(lines, "order_id", group_cols=["region"],
+                          bound_rows=_raw_lines(spark, base)).select(
         "region", "product1", "product2", "count")
 
 
 def pair_counts_by_store(spark: SparkSession, base: str) -> DataFrame:
     """Pair counts per store, for store-level assortment and shelf planning."""
     lines = _lines_with(spark, base, "store_id")
-    return P.pair_counts(lines, ["order_id", "store_id"], group_cols=["store_id"]).select(
+    return P.pair_counts(lines, "order_id", group_cols=["store_id"],
+                          bound_rows=_raw_lines(spark, base)).select(
         "store_id", "product1", "product2", "count")
 
 
@@ -104,7 +110,8 @@ def pair_counts_rolling_28d(spark: SparkSession, base: str) -> DataFrame:
     summed there.
     """
     lines = _lines_with(spark, base, "order_ts").withColumn("day", F.to_date("order_ts"))
-    daily = P.pair_counts(lines, ["order_id", "day"], group_cols=["day"])
+    daily = P.pair_counts(lines, "order_id", group_cols=["day"],
+                          bound_rows=_raw_lines(spark, base))
     last = order_facts(spark, base).agg(F.max(F.to_date("order_ts"))).scalar()
     reach = F.least(F.date_add("day", ROLLING_DAYS - 1), last)
     spread = daily.select(F.explode(F.sequence("day", reach)).alias("day"),
@@ -115,7 +122,8 @@ def pair_counts_rolling_28d(spark: SparkSession, base: str) -> DataFrame:
 def repeat_pairs_by_shopper(spark: SparkSession, base: str) -> DataFrame:
     """Per shopper, pairs bought together in two or more of the shopper's orders."""
     lines = _lines_with(spark, base, "shopper_id")
-    counts = P.pair_counts(lines, ["order_id", "shopper_id"], group_cols=["shopper_id"])
+    counts = P.pair_counts(lines, "order_id", group_cols=["shopper_id"],
+                          bound_rows=_raw_lines(spark, base))
     return (counts.where(F.col("count") >= 2)
             .select("shopper_id", "product1", "product2", F.col("count").alias("orders")))
 
@@ -124,7 +132,7 @@ def pair_counts_first_vs_repeat(spark: SparkSession, base: str) -> DataFrame:
     """Per pair, orders holding both among shoppers' first orders and among repeat orders."""
     lines = _lines_with(spark, base, "order_number").withColumn(
         "first", F.col("order_number") == 1)
-    pairs = P.expand_pairs(lines, ["order_id", "first"])
+    pairs = P.expand_pairs(lines, "order_id", carry=["first"], bound_rows=_raw_lines(spark, base))
     return pairs.groupBy("product1", "product2").agg(
         F.count(F.when(F.col("first"), 1)).alias("first_orders"),
         F.count(F.when(~F.col("first"), 1)).alias("repeat_orders"))
