@@ -149,3 +149,19 @@ def test_size_label(spark, n, label):
 def test_duration_label(spark, s, label):
     df = spark.createDataFrame([(s,)], "s BIGINT")
     assert df.select(L.duration_label("s")).first()[0] == label
+
+
+def test_sizes_bounded_by_a_wider_table(spark):
+    """Big baskets found through a wider table (the raw lines) still give exact pairs of
+    the filtered input, with carried basket attributes."""
+    rng = random.Random(5)
+    rows = [(o, rng.randrange(80), o % 3) for o in range(40) for _ in range(rng.randrange(1, 40))]
+    raw = spark.createDataFrame(rows, "order_id BIGINT, product_id BIGINT, grp BIGINT")
+    kept = raw.where("product_id % 4 <> 0")
+    got = P.pair_counts(kept, "order_id", group_cols=["grp"], block_size=8, bound_rows=raw)
+    want = Counter()
+    for g in range(3):
+        sub = [(o, p) for o, p, gg in rows if gg == g and p % 4 != 0]
+        for k, v in brute_force(sub).items():
+            want[(g, *k)] += v
+    assert {(r["grp"], r["product1"], r["product2"]): r["count"] for r in got.collect()} == dict(want)
