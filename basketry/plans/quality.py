@@ -2,7 +2,7 @@
 
 Per-key aggregations run before joins wherever the result is per key (orphan orders,
 unknown products), so the join sees one row per key instead of every line.  Joins against
-reference tables (catalog, headers) are left to adaptive execution, which broadcasts a side
+lookup tables (catalog, headers) are left to adaptive execution, which broadcasts a side
 whose measured size is small and otherwise shuffles, splitting skewed partitions.
 """
 
