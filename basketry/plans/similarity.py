@@ -183,17 +183,19 @@ def basket_completion_recommendations(spark: SparkSession, base: str) -> DataFra
     """For every order, the five products not in it most often bought with its products.
 
     score(q) = sum over the basket's products p of c(p, q).  Each basket product is joined
-    to its partners (both directions of the pair counts), partners already in the basket are
-    removed by an anti join, and the scores are summed per (order, candidate).  The top five
-    per order use a group-limited window.
+    to its partners (both directions of the pair counts), the scores are summed per (order,
+    candidate), and candidates already in the basket are removed by an anti join.  The top
+    five per order use a group-limited window.
     """
     lines = _purchases(spark, base)
     items = lines.select("order_id", "product_id").distinct()
     partners = both_directions(P.pair_counts(lines))
     scored = (items.join(partners, "product_id")
               .select("order_id", F.col("partner_id").alias("product_id"), "count"))
-    fresh = scored.join(items, ["order_id", "product_id"], "left_anti")
-    scores = fresh.groupBy("order_id", "product_id").agg(F.sum("count").alias("score"))
+    # summed first (partially, before the shuffle), then products already in the basket are
+    # removed; both steps are keyed by (order, product), so they share one partitioning
+    summed = scored.groupBy("order_id", "product_id").agg(F.sum("count").alias("score"))
+    scores = summed.join(items, ["order_id", "product_id"], "left_anti")
     top = top_per_key(scores, "order_id", [F.col("score").desc(), F.col("product_id")], COMPLETIONS)
     return top.select("order_id", F.col("rank").cast("int").alias("rank"), "product_id", "score")
 
