@@ -38,3 +38,16 @@ def test_pair_counts_by_store(spark, sf001):
 
 def test_shopper_span_report(spark, odd):
     assert_same_rows(V.shopper_span_report(spark, odd), V.SHOPPER_SPAN_REPORT_SQL, odd)
+
+
+def test_time_slices_ignore_session_time_zone(spark, sf001):
+    """Order times have no time zone, so day and month slices must not depend on the session's."""
+    from basketry.plans import quality as Q
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(V.pair_counts_by_month(spark, sf001), V.PAIR_COUNTS_BY_MONTH_SQL, sf001)
+        assert_same_rows(Q.late_line_report(spark, sf001), Q.LATE_LINE_REPORT_SQL, sf001)
+        assert_same_rows(V.shopper_span_report(spark, sf001), V.SHOPPER_SPAN_REPORT_SQL, sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
