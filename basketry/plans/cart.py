@@ -58,9 +58,10 @@ def product_funnel(spark: SparkSession, base: str) -> DataFrame:
 
 
 # DuckDB SQL stating the same results, used by the tests as an independent check.
-_EVENTS = """ev AS (SELECT event_id, any_value(session_id) AS session_id, any_value(product_id) AS product_id,
-                   lower(any_value(event_type)) AS event_type
-            FROM cart_events GROUP BY event_id)"""
+_EVENTS = """ev AS (SELECT event_id, session_id, product_id, lower(event_type) AS event_type FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrival_ts, session_id, shopper_id,
+    event_type NULLS FIRST, product_id NULLS FIRST, order_id NULLS FIRST, event_ts) AS rn
+  FROM cart_events) WHERE rn = 1)"""
 
 CART_ADD_PAIRS_SQL = "WITH " + _EVENTS + """,
 a AS (SELECT DISTINCT session_id, product_id FROM ev WHERE event_type = 'add_to_cart' AND product_id IS NOT NULL)

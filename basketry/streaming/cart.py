@@ -70,10 +70,12 @@ def _batch_max(fresh: DataFrame, facts: list) -> str | None:
 
 
 def _fresh_events(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """The batch's events not seen before, one row per event_id (its earliest arrival)."""
+    """The batch's events not seen before, one row per event_id: its earliest arrival, with
+    copies that arrived together ordered by their other columns, as in the batch dedup."""
+    rest = [c for c in ("session_id", "shopper_id", "event_type", "product_id", "order_id", "event_ts")
+            if c in batch.columns]
     first = batch.groupBy("event_id").agg(
-        F.min_by(F.struct("shopper_id", "event_type", "product_id", "event_ts"),
-                 F.struct("arrival_ts", "event_ts")).alias("_e"))
+        F.min_by(F.struct(*rest), F.struct("arrival_ts", *rest)).alias("_e"))
     first = first.select("event_id", "_e.*")
     return first.join(seen, "event_id", "left_anti")
 
@@ -223,9 +225,10 @@ def trending_products_hourly(spark: SparkSession, base: str) -> DataFrame:
 
 # DuckDB SQL stating the same results, used by the tests as an independent check.
 CART_SESSIONIZATION_SQL = """
-WITH ev AS (SELECT event_id, arg_min(shopper_id, arrival_ts) AS shopper_id,
-                   arg_min(event_type, arrival_ts) AS event_type, arg_min(event_ts, arrival_ts) AS event_ts
-            FROM cart_events GROUP BY event_id),
+WITH ev AS (SELECT event_id, shopper_id, event_type, event_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrival_ts, session_id, shopper_id,
+    event_type NULLS FIRST, product_id NULLS FIRST, order_id NULLS FIRST, event_ts) AS rn
+  FROM cart_events) WHERE rn = 1),
 g AS (SELECT *, CASE WHEN lag(event_ts) OVER (PARTITION BY shopper_id ORDER BY event_ts, event_id) IS NULL
                        OR event_ts - lag(event_ts) OVER (PARTITION BY shopper_id ORDER BY event_ts, event_id)
                           > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new FROM ev),
@@ -236,8 +239,10 @@ FROM s GROUP BY shopper_id, sid
 """
 
 TRENDING_PRODUCTS_HOURLY_SQL = """
-WITH ev AS (SELECT event_id, any_value(product_id) AS product_id, any_value(event_type) AS event_type,
-                   any_value(event_ts) AS event_ts FROM cart_events GROUP BY event_id),
+WITH ev AS (SELECT event_id, product_id, event_type, event_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrival_ts, session_id, shopper_id,
+    event_type NULLS FIRST, product_id NULLS FIRST, order_id NULLS FIRST, event_ts) AS rn
+  FROM cart_events) WHERE rn = 1),
 c AS (SELECT date_trunc('hour', event_ts) AS window_start, product_id, count(*) AS adds FROM ev
       WHERE lower(event_type) = 'add_to_cart' AND product_id IS NOT NULL GROUP BY 1, 2)
 SELECT window_start, CAST(rank AS INTEGER) AS rank, product_id, adds FROM (
