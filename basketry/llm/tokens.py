@@ -58,6 +58,11 @@ def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
         return mix(np.add.reduceat(terms, first) + sizes.astype(np.uint64))
 
 
+def fold(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _FOLD[data]
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column and the offset of each text (one more than there are texts).
 
@@ -73,6 +78,22 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return (np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)), at
 
 
+def binary_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary column without nulls, from its first value on, and the values' offsets."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    at = np.frombuffer(offsets, np.int64, len(column) + 1, column.offset * 8)
+    return (np.frombuffer(data, np.uint8)[at[0]:at[-1]] if data is not None and data.size else np.zeros(0, np.uint8)), at
+
+
+def int_lists(column: pa.Array) -> Iterator[np.ndarray]:
+    """The values of a column of integer lists; null is empty."""
+    values = column.values.to_numpy(zero_copy_only=False)
+    at = column.offsets.to_numpy().tolist()
+    for a, b, valid in zip(at, at[1:], column.is_valid().to_pylist()):
+        yield values[a:b] if valid else values[:0]
+
+
 def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column at document borders: ``(first row, bytes, offsets from 0)`` per slice."""
     data, at = text_bytes(column)
