@@ -209,3 +209,12 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, num: int = 80, den:
 def near_duplicate_components(spark: SparkSession, base: str) -> DataFrame:
     """Classes of documents that share nine tenths of their three-word shingles."""
     return near_duplicate_classes(documents(spark, base), width=3, num=90, den=100)
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, num: int = 80, den: int = 100) -> DataFrame:
+    """``docs`` without the documents that are near-duplicates of one with a smaller ``doc_id``.
+
+    Documents without words and rows without ``doc_id`` all stay.
+    """
+    classes = near_duplicate_classes(docs, width, num, den)
+    return docs.join(classes.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")

@@ -48,9 +48,9 @@ def weights_in_turn(sources: DataFrame, weights: tuple[float, ...]) -> DataFrame
     return sources.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (place % len(weights) + 1).cast("int")))
 
 
-def mix(sized: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5, most: int = 2,
+def mix(sizes: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5, most: int = 2,
         seed: int = 0) -> DataFrame:
-    """How often the mix takes each document of ``sized`` (``doc_id, source, size``).
+    """How often the mix takes each document of ``sizes`` (``doc_id, source, size``).
 
     The mix holds ``share`` times the words of all documents.  Sources in code-point order, null
     last, weigh ``weights`` in turn, and no document is taken more than ``most`` times.  Adds
@@ -58,13 +58,13 @@ def mix(sized: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: f
     taken whole, so a source misses its target by about one document at most.  Rows with the
     same ``doc_id`` are taken separately; an empty document has size 0 and is taken at least once.
     """
-    total = sized.agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("words")).first()
+    total = sizes.agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("words")).first()
     ranges, budget = max(1, total["rows"] // RANGE_ROWS), share * (total["words"] or 0)
-    sources = weights_in_turn(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
+    sources = weights_in_turn(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
     wanted = stored(targets(sources, budget, most), "source-targets")
 
     turn = F.xxhash64(F.lit(seed), "doc_id")
-    rows = sized.withColumn("_turn", turn).withColumn("_range", F.pmod("_turn", F.lit(ranges)))
+    rows = sizes.withColumn("_turn", turn).withColumn("_range", F.pmod("_turn", F.lit(ranges)))
     own = Window.partitionBy("source", "_range").orderBy("_turn", "doc_id", "size")
     earlier = Window.partitionBy("source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = (rows.groupBy("source", "_range").agg(F.sum("size").alias("_words"))
@@ -97,9 +97,23 @@ def mix(sized: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: f
     return queue.withColumn("copies", copies).drop("_sent")
 
 
+def sized(docs: DataFrame) -> DataFrame:
+    """``(doc_id, source, size)`` of documents, stored: the mix reads it several times."""
+    return stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
+
+
+def mixed(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with each row as often as ``mix`` takes its document; rows may vanish or repeat.
+
+    Repeated rows with the same ``doc_id`` are all taken as often as the first of them.
+    """
+    taken = mix(sized(docs), **options).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+    return (docs.join(taken.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns))
+
+
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from each document."""
     docs = documents(spark, base, "doc_id", "source", "text")
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
-    return mix(sized).select("doc_id", "size", "source_size", "target",
-                             (F.col("size") * F.col("copies")).alias("taken"))
+    return mix(sized(docs)).select("doc_id", "size", "source_size", "target",
+                                   (F.col("size") * F.col("copies")).alias("taken"))

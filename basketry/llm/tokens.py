@@ -105,11 +105,14 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.
         row = upto
 
 
-def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(starts, ends, words)``: the byte span of every word, and the words of each text."""
+def word_spans(data: np.ndarray, at: np.ndarray, blank: np.ndarray = _IS_BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(starts, ends, words)``: the byte span of every word, and the words of each text.
+
+    ``blank`` tells for each byte value whether it separates words.
+    """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(at) - 1, np.int64)
-    solid = ~_IS_BLANK[data]
+    solid = ~blank[data]
     border = np.zeros(len(data) + 1, bool)
     border[at] = True
     opens = solid.copy()
