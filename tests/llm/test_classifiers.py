@@ -71,7 +71,7 @@ def test_toxicity_of_held_out_and_misspelled_texts(spark):
     assert (score([text(True) for _ in range(50)]) >= 0.5).mean() > 0.95
     assert (score([text(True, misspell=True) for _ in range(50)]) >= 0.5).mean() > 0.8
     assert (score([text(False) for _ in range(50)]) >= 0.5).mean() < 0.05
-    rows = [(1, None, 3), (None, "", 4), (2, "…", None)]
+    rows = [(1, None, 3), (None, "", 4), (2, "!? 12", None)]
     got = toxicity.score(spark.createDataFrame(rows, "doc_id long, text string, predicted int"), model).collect()
     assert [(x["score"], x["predicted"]) for x in got] == [(0, 0)] * 3
     nothing = spark.createDataFrame([], "doc_id long, text string, toxic int")
