@@ -187,13 +187,16 @@ def _sort_portion(length: int):
         repeated = np.zeros(valid.shape, bool)
         later = order[~same(order, lead)] if len(order) else order
         repeated[row[later], offset[later]] = True
-        number = {i: n for n, i in enumerate(own)}
-        spans = []
-        for i, t in enumerate(twin):
-            n = number[t]
-            again = (ids[i], texts[i], place[i]) != (ids[t], texts[t], place[t])
-            hit = valid[n] if again else repeated[n]
-            edge = np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]])))
+        # a surrounding that occurs again repeats all its strings; a first one those found above
+        here = np.stack([ids, texts, place])
+        twin = np.array(twin, int)
+        sizes = np.array([len(x) for x in around], int)
+        again = np.flatnonzero((here != here[:, twin]).any(axis=0) & (sizes >= length)) if len(twin) else twin
+        first_byte = place - np.array(before, int)
+        spans = list(zip(again.tolist(), first_byte[again].tolist(), (first_byte + sizes)[again].tolist()))
+        for n in np.flatnonzero(repeated.any(axis=1)).tolist():
+            i = own[n]
+            edge = np.flatnonzero(np.diff(np.concatenate([[0], repeated[n], [0]])))
             for a, b in zip(edge[::2].tolist(), edge[1::2].tolist()):
                 spans.append((i, int(place[i]) + a - reach, int(place[i]) + b - 1 - reach + length))
         marked = table.take(pa.array([i for i, _, _ in spans], pa.int64()))

@@ -32,10 +32,12 @@ STEPS = 60
 RATE = 0.6
 # Texts' means are scaled up before the softmax: a few words in a hundred decide.
 SCALE = 30
+# Every text counts as holding so many neutral words more, which steadies short ones.
+NEUTRAL_WORDS = 10
 # Standard errors by which a subword must differ between the classes to start off zero.
 DOUBT = 2.5
-# Weight of the errors on clean texts: most texts are clean, and those should stay.
-CLEAN_WEIGHT = 0.75
+# Weight of clean texts when the border between the classes is set: most texts are clean.
+CLEAN_WEIGHT = 0.9
 
 
 class Model:
@@ -53,7 +55,7 @@ class Model:
             if len(first):
                 word = np.add.reduceat(self.weight[rows], first) / np.diff(np.append(first, len(rows)))
                 total = np.bincount(np.repeat(np.arange(len(words)), words), word[number], len(words))
-            found.append(np.where(words > 0, total / np.maximum(words, 1) + self.bias, -np.inf))
+            found.append(np.where(words > 0, total / (words + NEUTRAL_WORDS) + self.bias, -np.inf))
         with np.errstate(over="ignore"):
             return 1 / (1 + np.exp(-np.concatenate(found))) if found else np.zeros(0)
 
@@ -73,7 +75,7 @@ def fit(texts: list[str], labels: list[int], seed: int = 0) -> Model:
     pairs, counts = np.unique(text * len(first) + number, return_counts=True)
     text, number = pairs // len(first), pairs % len(first)
     common = np.bincount(number, minlength=len(first)) > 1
-    share = (SCALE * counts / words[text]).astype(np.float32)[:, None]
+    share = (SCALE * counts / (words[text] + NEUTRAL_WORDS)).astype(np.float32)[:, None]
     size = np.diff(np.append(first, len(rows)))
     keep = common[number]
     text, number, share = text[keep], (np.cumsum(common) - 1)[number[keep]], share[keep]
@@ -84,7 +86,7 @@ def fit(texts: list[str], labels: list[int], seed: int = 0) -> Model:
     owner = np.repeat(np.arange(len(first)), size[:, 0].astype(int))[by_row[0]]
 
     wanted = np.eye(2, dtype=np.float32)[np.array(labels, int)]
-    weight = (np.array([CLEAN_WEIGHT, 1 - CLEAN_WEIGHT]) / wanted.sum(axis=0).clip(1))[np.array(labels, int)][:, None].astype(np.float32)
+    weight = (np.array([0.5, 0.5]) / wanted.sum(axis=0).clip(1))[np.array(labels, int)][:, None].astype(np.float32)
     vectors = random.normal(0, 0.01, (ROWS, WIDTH)).astype(np.float32)
     classes = random.normal(0, 0.5, (WIDTH, 2)).astype(np.float32)
     # start one direction from how much oftener each subword is in texts of one class
@@ -116,7 +118,20 @@ def fit(texts: list[str], labels: list[int], seed: int = 0) -> Model:
             moved *= 0.9
             moved -= rate * slope
             values += moved
-    return Model(vectors * SCALE, classes, bias)
+    word = np.add.reduceat(vectors[rows], first, axis=0) / size if len(first) else vectors[:0]
+    mean = subwords.sums_by(word[number] * share, *by_text, len(wanted))
+    side = mean @ (classes[:, 1] - classes[:, 0])
+    return Model(vectors * SCALE, classes, np.array([0.0, -_border(side, wanted)]))
+
+
+def _border(side: np.ndarray, wanted: np.ndarray) -> float:
+    """The value between texts of both classes with the fewest weighted errors on either side."""
+    order = np.argsort(side)
+    costs = wanted[order] / wanted.sum(axis=0).clip(1) * [CLEAN_WEIGHT, 1 - CLEAN_WEIGHT]
+    errors = np.cumsum(costs[:, 1]) + costs[:, 0].sum() - np.cumsum(costs[:, 0])
+    best = np.flatnonzero(errors <= errors.min() + 1e-12)
+    low, high = side[order[best[0]]], side[order[min(best[-1] + 1, len(side) - 1)]]
+    return float(low + high) / 2
 
 
 def fit_on(labelled: DataFrame) -> Model:
