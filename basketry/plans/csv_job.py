@@ -10,12 +10,12 @@ earlier output intact.  The record count is the number of valid data lines, repe
 and line number to a quarantine table and the pairs are counted from the valid lines.
 
 The output folder is by default the input path minus its last two segments plus ``/out/``.
-Paths where that rule would escape a relative input to the root, switch to another bucket,
-or put the output folder over the input are refused.
+Relative inputs are refused, and so are outputs in another bucket or above the input.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,10 +64,9 @@ def derive_output_path(input_path: str) -> str:
 
 
 def check_output_path(input_path: str, output_path: str) -> None:
-    """Refuse outputs at the root for a relative input, in another bucket, or above the input."""
-    relative = not input_path.startswith("/") and "://" not in input_path
-    if relative and output_path.startswith("/"):
-        raise UnsafeOutputPath(f"relative input {input_path!r} would write to {output_path!r}")
+    """Refuse relative inputs, and outputs in another bucket or above the input."""
+    if not re.match(r"([A-Za-z][\w+.-]*:)?/", input_path):
+        raise UnsafeOutputPath(f"input {input_path!r} is relative")
     auth = _authority(input_path)
     if auth is not None and not output_path.startswith(auth):
         raise UnsafeOutputPath(f"output {output_path!r} leaves the input's bucket {auth!r}")
@@ -128,6 +127,7 @@ def run_csv_quarantine_job(spark: SparkSession, input_path: str, output_path: st
                            quarantine_path: str) -> CsvJobReport:
     """The tolerant job: pairs from valid lines, malformed lines written to quarantine."""
     check_output_path(input_path, output_path)
+    check_output_path(input_path, quarantine_path)
     classified = materialize(read_purchase_lines(spark, input_path))
     (classified.where(F.col("kind") == LN.MALFORMED)
      .select("file_name", "line_no", "value")
@@ -145,7 +145,7 @@ def read_job_output(spark: SparkSession, output_path: str, schema: str = RESULT_
 
 
 def main(argv: list[str] | None = None) -> None:
-    """``spark-submit -m basketry.plans.csv_job INPUT [OUTPUT]``: run the strict job."""
+    """Run the strict job on ``INPUT [OUTPUT]``; the README shows how to submit it."""
     import sys
 
     args = list(sys.argv[1:] if argv is None else argv)

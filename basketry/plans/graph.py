@@ -59,8 +59,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
         if not changed:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
+    raise RuntimeError(f"components have not settled after {MAX_ROUNDS} rounds")
 
 
 def product_graph_components(spark: SparkSession, base: str,
@@ -99,10 +99,10 @@ def pagerank(edges: DataFrame, damping: float = DAMPING) -> DataFrame:
                      .agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0])
             ranks = new
             if delta is None or delta < PAGERANK_TOLERANCE:
-                break
+                return ranks
         else:
             ranks = new
-    return ranks
+    raise RuntimeError(f"scores have not settled after {MAX_ROUNDS} rounds")
 
 
 def product_pagerank(spark: SparkSession, base: str) -> DataFrame:
@@ -151,10 +151,12 @@ def product_communities(spark: SparkSession, base: str, min_orders: int = COMMUN
     lifted = (counts
               .join(orders.select(F.col("product_id").alias("product1"), F.col("n").alias("n1")), "product1")
               .join(orders.select(F.col("product_id").alias("product2"), F.col("n").alias("n2")), "product2")
-              .withColumn("lift", F.col("count") * total / (F.col("n1") * F.col("n2"))))
+              .withColumn("lift", F.col("count").cast("double") / F.col("n1") * total / F.col("n2")))
     edges = (lifted.where((F.col("count") >= min_orders) & (F.col("lift") >= min_lift))
              .select("product1", "product2", F.col("lift").alias("count")))
-    comms = label_propagation(edges)
+    # products without such an edge are communities of their own
+    comms = (orders.select(F.col("product_id").alias("node")).join(label_propagation(edges), "node", "left")
+             .withColumn("community", F.coalesce("community", "node")))
     sizes = comms.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))
     return (comms.join(sizes, "community")
             .select(F.col("node").alias("product_id"), "community", "community_size"))

@@ -45,6 +45,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
     return (F.broadcast(small) if rows <= max_rows else small), rows
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a derived table once and read it back, so that all later reads see the same rows."""
+    path = output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's written output.
 

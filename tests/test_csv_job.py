@@ -4,6 +4,7 @@ on small files written by the tests."""
 from __future__ import annotations
 
 import glob
+import gzip
 import os
 import tempfile
 
@@ -105,13 +106,13 @@ def test_empty_result_still_has_header(spark):
 
 @pytest.mark.parametrize("path,want", [
     ("gs://b/in/x.csv", "gs://b/out/"), ("/data/in/x.csv", "/data/out/"),
-    ("./in/x.csv", "./out/"), ("/data/in/parts/", "/data/out/"),
+    ("file:/data/in/x.csv", "file:/data/out/"), ("/data/in/parts/", "/data/out/"),
 ])
 def test_output_path(path, want):
     assert J.derive_output_path(path) == want
 
 
-@pytest.mark.parametrize("path", ["in/x.csv", "x.csv", "gs://b/x.csv", "/data/out/x.csv"])
+@pytest.mark.parametrize("path", ["in/x.csv", "x.csv", "./in/x.csv", "gs://b/x.csv", "/data/out/x.csv"])
 def test_unsafe_output_path(path):
     with pytest.raises(J.UnsafeOutputPath):
         J.derive_output_path(path)
@@ -146,3 +147,26 @@ def test_file_names_with_odd_characters(spark):
     root = write_files({"ex ports/ä+b/f 1%.csv": b"1,2\n3,4"})
     got = [tuple(r) for r in scan_numbered_lines(spark, root, root).orderBy("line_no").collect()]
     assert got == [("ex ports/ä+b/f 1%.csv", 1, "1,2"), ("ex ports/ä+b/f 1%.csv", 2, "3,4")]
+
+
+def test_lines_stay_numbered_when_splits_change(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("".join(f"{i},{i}\n" for i in range(300_000)))
+    with gzip.open(tmp_path / "b.csv.gz", "wt") as file:
+        file.write("1,2\n" * 3)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+        lines = scan_numbered_lines(spark, str(tmp_path), root=str(tmp_path))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "64m")
+        got = lines.where("file_name = 'a.csv'")
+        assert got.count() == got.where("value = concat(line_no - 1, ',', line_no - 1)").count() == 300_000
+        assert [r["value"] for r in lines.where("file_name = 'b.csv.gz'").collect()] == ["1,2"] * 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_unsafe_quarantine_is_refused(spark):
+    root = write_files({"a.csv": b"1,1\n"})
+    with pytest.raises(J.UnsafeOutputPath):
+        J.run_csv_quarantine_job(spark, root, f"{root}-out", os.path.dirname(root))
+    assert os.path.exists(os.path.join(root, "a.csv"))

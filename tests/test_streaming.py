@@ -144,6 +144,9 @@ def test_windowed_stream_drops_only_late_lines(spark, sf001, line_files):
                        ["window_start", "product1", "product2"], "left")
     assert joined.where(F.col("full").isNull() | (F.col("count") > F.col("full"))).count() == 0
     assert dropped.count() > 0
+    # the same lines are late when the whole table arrives as one batch
+    whole = SP.windowed_pair_counts_late_drop(spark, sf001).select(kept.columns)
+    assert kept.exceptAll(whole).count() == whole.exceptAll(kept).count() == 0
 
 
 def test_cart_state_bounded_by_allowance(spark):
