@@ -3,7 +3,8 @@
 Texts are split into pre-tokens with their positions.  A block of documents sends each of its
 distinct words to the share of all words that its hash names.  There every distinct word is encoded
 once, its ids go back to the blocks that hold it, and the blocks are put together by position.
-Words, positions and ids travel packed, a row for each block and share.
+Words and ids travel packed, a row for each block and share; positions are stored in buckets of
+blocks and are not shuffled.
 
 Decoding joins ids with the table of token bytes.  That table is the vocabulary, whose size is
 fixed, so it goes to every task.
@@ -29,13 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from . import tokens
-from .storage import documents, stored
+from .storage import documents, stored_buckets
 
 # How texts are split before encoding; no token crosses a split.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Bytes of text in a block of documents; a block is put together in one task.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 # Distinct words whose ids a task remembers; beyond them, the least recently used are encoded again.
 KNOWN_WORDS = 1 << 20
 # Words whose ids are put together at once.
@@ -168,8 +169,8 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     """
     content = docs.sparkSession.sparkContext.broadcast(ranks)
     shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                    .mapInArrow(_split(shares), from_arrow_schema(BLOCKS)), "word-blocks")
+    blocks = stored_buckets(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+                            .mapInArrow(_split(shares), from_arrow_schema(BLOCKS)), "word-blocks", "block", shares)
     words = blocks.select(F.col("block").alias("of"), F.inline("words")).repartition("share")
     found = words.mapInArrow(_encode(content), "of long, steps binary, sizes binary, ids binary")
     return (blocks.drop("words").groupBy("block").cogroup(found.groupBy("of"))

@@ -21,3 +21,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = output_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_buckets(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Like ``stored``, in buckets by ``key``, so that grouping by it later needs no shuffle.
+
+    Buckets need an entry in the session's catalog: an external table with a fresh name.
+    """
+    path = output_dir(df.sparkSession, name)
+    table = path.rsplit("/", 1)[-1].replace("-", "_")
+    df.write.option("compression", "zstd").option("path", path).bucketBy(buckets, key).saveAsTable(table)
+    return df.sparkSession.table(table)
