@@ -1,9 +1,9 @@
 """Removal of long byte strings that occur earlier in the corpus, by sorting suffixes.
 
 Only suffixes that can repeat are sorted.  Every string of the wanted length holds an anchor: a
-short gram with the smallest hash around.  Equal strings hold the same anchors, so a string can
-only repeat if its anchor's gram does, and all its occurrences meet where that gram is dealt to.
-There the suffixes around the gram are sorted deep-shallow: a multikey sort on machine words to a
+short gram with the smallest hash in it, the first of several.  Equal strings hold the same anchor, so
+a string can only repeat if its anchor's gram does, and all its occurrences meet where that gram is
+dealt to.  There the suffixes that the gram anchors are sorted deep-shallow: a multikey sort on machine words to a
 shallow depth, then blind tries for the groups that are still tied and not all equal.  Of equal
 neighbours all but the earliest are removed.
 
@@ -39,10 +39,13 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(out[:len(out) - (width - span)], out[width - span:]) if width > span else out
 
 
-def anchors(data: np.ndarray, at: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """``(places, gram hashes)``: grams that are the smallest of some whole string of ``length`` bytes."""
+def anchors(data: np.ndarray, at: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
+    """``(places, gram hashes, first, last)`` of the anchors of all whole strings of ``length`` bytes.
+
+    The strings of an anchor start from ``first`` to ``last`` bytes before it.
+    """
     if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     grams, span = tokens.mix(data.astype(np.uint64), 31), 1
     with np.errstate(over="ignore"):
         while span < GRAM:
@@ -53,8 +56,17 @@ def anchors(data: np.ndarray, at: np.ndarray, length: int = LENGTH) -> tuple[np.
     least = _sliding(grams, length - GRAM + 1, np.minimum)
     inside = np.repeat(at[1:], np.diff(at))[:len(least)] - np.arange(len(least)) >= length
     least = np.concatenate([np.zeros(length - GRAM, np.uint64), np.where(inside, least, 0), np.zeros(length - GRAM, np.uint64)])
-    places = np.flatnonzero(_sliding(least, length - GRAM + 1, np.maximum) == grams)
-    return places, grams[places]
+    reach = length - GRAM
+    places = np.flatnonzero(_sliding(least, reach + 1, np.maximum) == grams)
+    # a row for each place: does its gram stand there already, and is it the least from there on
+    back = lambda x: np.lib.stride_tricks.sliding_window_view(x, reach + 1)[places]
+    own = grams[places][:, None]
+    again = back(np.concatenate([np.zeros(reach, np.uint64), grams]))[:, :-1] == own
+    start = np.where(again.any(axis=1), reach - np.argmax(again[:, ::-1], axis=1), 0)
+    mine = (back(least) == own) & (np.arange(reach + 1) >= start[:, None])
+    some = mine.any(axis=1)
+    first, last = reach - np.argmax(mine, axis=1), np.argmax(mine[:, ::-1], axis=1)
+    return places[some], grams[places][some], first[some], last[some]
 
 
 def _trie_order(strings: list[bytes]) -> list[int]:
@@ -119,11 +131,12 @@ def _find(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, at in tokens.slices(batch.column("text")):
-                places, grams = anchors(data, at, length)
+                places, grams, first, last = anchors(data, at, length)
                 text = np.searchsorted(at, places, side="right") - 1
                 own = pa.array(text + row)
                 yield pa.record_batch({"_id": batch.column("_id").take(own), "_text": batch.column("_text").take(own),
-                                       "place": pa.array(places - at[text], pa.int32()), "gram": pa.array(grams.view(np.int64))})
+                                       "place": pa.array(places - at[text], pa.int32()), "gram": pa.array(grams.view(np.int64)),
+                                       "first": pa.array(first, pa.int16()), "last": pa.array(last, pa.int16())})
     return run
 
 
@@ -131,8 +144,6 @@ AROUND = "gram long, part int, _id long, _text long, place int, before int, arou
 
 
 def _surround(length: int):
-    reach = length - GRAM
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: dict[str, list] = {k: [] for k in ("gram", "part", "_id", "_text", "place", "before", "around")}
@@ -140,9 +151,8 @@ def _surround(length: int):
                 whole = text.as_buffer().to_pybytes()
                 digest = found[0]["_text"]
                 for x in found:
-                    before = min(reach, x["place"])
-                    for k, v in zip(out, (x["gram"], x["part"], i, digest, x["place"], before,
-                                          whole[x["place"] - before:x["place"] + GRAM + reach])):
+                    for k, v in zip(out, (x["gram"], x["part"], i, digest, x["place"], x["first"],
+                                          whole[x["place"] - x["first"]:x["place"] - x["last"] + length])):
                         out[k].append(v)
             yield pa.record_batch([pa.array(out["gram"], pa.int64()), pa.array(out["part"], pa.int32()),
                                    pa.array(out["_id"], pa.int64()), pa.array(out["_text"], pa.int64()),
@@ -243,11 +253,11 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     rows without ``doc_id`` come first.
     """
     docs, key = _key(docs), ["_id", "_text"]
-    found = stored(docs.select(*key, "text").mapInArrow(_find(length), "_id long, _text long, place int, gram long"), "anchors")
+    found = stored(docs.select(*key, "text").mapInArrow(_find(length), "_id long, _text long, place int, gram long, first short, last short"), "anchors")
     often = found.groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
     portions = F.ceil(F.col("times") / SORTED_ROWS)
     grams = (found.join(often, "gram").select(
-        *key, F.struct("gram", "place", "_text", F.when(portions > 1, F.pmod(F.xxhash64(*key), portions))
+        *key, F.struct("gram", "place", "first", "last", "_text", F.when(portions > 1, F.pmod(F.xxhash64(*key), portions))
                        .otherwise(-1).cast("int").alias("part")).alias("x"))
              .groupBy(*key).agg(F.collect_list("x").alias("grams")))
     around = (docs.join(grams, key).select("_id", "text", "grams").mapInArrow(_surround(length), AROUND))
