@@ -293,3 +293,56 @@ SELECT order_id, CAST(rank AS INTEGER) AS rank, product_id, CAST(score AS BIGINT
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY score DESC, product_id) AS rank FROM scores)
 WHERE rank <= 5
 """
+
+
+def pair_lift_by_department(spark: SparkSession, base: str) -> DataFrame:
+    """Lift of co-purchased pairs over all baskets, and over the baskets that hold both departments.
+
+    The second tells true affinity from the popularity of the departments.  Pairs of products
+    without a department are left out.
+    """
+    lines = _purchases(spark, base)
+    homes = (T.products(spark, base, "product_id", "aisle_id")
+             .join(T.aisles(spark, base, "aisle_id", "department_id"), "aisle_id")
+             .where("department_id is not null").select("product_id", "department_id").distinct())
+    total = lines.agg(F.count_distinct("order_id")).scalar()
+    held = lines.distinct().join(homes, "product_id")
+    visits = held.select("order_id", "department_id").distinct()
+    # orders holding a product and anything of a department; an order has few departments
+    beside = (held.join(visits.withColumnRenamed("department_id", "other"), "order_id")
+              .groupBy("product_id", "other").agg(F.count(F.lit(1)).alias("orders")))
+    both = (visits.withColumnRenamed("department_id", "department1")
+            .join(visits.withColumnRenamed("department_id", "department2"), "order_id")
+            .groupBy("department1", "department2").agg(F.count(F.lit(1)).alias("_d")))
+    pairs = with_product_orders(P.pair_counts(lines), product_stats(lines))
+    for i in ("1", "2"):
+        pairs = pairs.join(homes.select(F.col("product_id").alias("product" + i),
+                                        F.col("department_id").alias("department" + i)), "product" + i)
+    for i, other in (("1", "department2"), ("2", "department1")):
+        pairs = pairs.join(beside.select(F.col("product_id").alias("product" + i), F.col("other").alias(other),
+                                         F.col("orders").alias("_h" + i)), ["product" + i, other])
+    c = F.col("count").cast("double")
+    return (pairs.join(both, ["department1", "department2"])
+            .select("product1", "product2", "department1", "department2", "count",
+                    (c * total / (F.col("n1").cast("double") * F.col("n2"))).alias("lift"),
+                    (c * F.col("_d") / (F.col("_h1").cast("double") * F.col("_h2"))).alias("department_lift")))
+
+
+PAIR_LIFT_BY_DEPARTMENT_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE product_id IS NOT NULL),
+h AS (SELECT DISTINCT product_id, department_id AS d FROM products JOIN aisles USING (aisle_id)
+      WHERE department_id IS NOT NULL),
+bd AS (SELECT order_id, product_id, d FROM b JOIN h USING (product_id)),
+v AS (SELECT DISTINCT order_id, d FROM bd),
+n AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+near AS (SELECT product_id, v.d, count(*) AS n FROM bd JOIN v USING (order_id) GROUP BY 1, 2),
+dd AS (SELECT x.d AS d1, y.d AS d2, count(*) AS n FROM v x JOIN v y USING (order_id) GROUP BY 1, 2),
+p AS (SELECT x.product_id AS p1, y.product_id AS p2, x.d AS d1, y.d AS d2, count(*) AS c
+      FROM bd x JOIN bd y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2, 3, 4)
+SELECT p1 AS product1, p2 AS product2, p.d1 AS department1, p.d2 AS department2, c AS count,
+       c::DOUBLE * (SELECT count(DISTINCT order_id) FROM b) / (n1.n::DOUBLE * n2.n) AS lift,
+       c::DOUBLE * dd.n / (h1.n::DOUBLE * h2.n) AS department_lift
+FROM p JOIN n n1 ON n1.product_id = p1 JOIN n n2 ON n2.product_id = p2
+JOIN near h1 ON h1.product_id = p1 AND h1.d = p.d2 JOIN near h2 ON h2.product_id = p2 AND h2.d = p.d1
+JOIN dd ON dd.d1 = p.d1 AND dd.d2 = p.d2
+"""

@@ -48,10 +48,9 @@ class CurrentOrders:
         facts = self.log.facts()
         if facts is None:
             return []
-        latest: dict[int, int] = {}
-        for r in facts.select("batch_id", "buckets").collect():
-            for b in r["buckets"]:
-                latest[b] = max(latest.get(b, -1), r["batch_id"])
+        latest: dict[int, int] = {}  # batches may be committed in any order of their ids
+        for r in facts.select("turn", "batch_id", "buckets").orderBy("turn").collect():
+            latest |= dict.fromkeys(r["buckets"], r["batch_id"])
         return [f"{self.root}/data/batch_id={bid}/bucket={b}" for b, bid in sorted(latest.items())
                 if only is None or b in only]
 
@@ -74,7 +73,8 @@ class CurrentOrders:
         (merged.withColumn("bucket", self._bucket())
          .write.mode("overwrite").partitionBy("bucket")
          .parquet(f"{self.root}/data/batch_id={batch_id}"))
-        self.log.commit(batch_id, "committed BOOLEAN, buckets ARRAY<INT>", buckets=touched)
+        self.log.commit(batch_id, "committed BOOLEAN, buckets ARRAY<INT>, turn BIGINT",
+                        buckets=touched, turn=len(self.log.committed()))
         return True
 
 

@@ -106,9 +106,9 @@ def test_compaction_keeps_counts(spark, sf001):
 def test_current_orders_any_order(spark, sf001):
     log = spark.read.parquet(f"{sf001}/order_headers.parquet")
     split = F.pmod(F.xxhash64("updated_at"), F.lit(3))
-    for order in ([0, 1, 2], [2, 1, 0, 2, 0]):
+    for order, ids in (([0, 1, 2], [0, 1, 2]), ([2, 1, 0, 2, 0], range(5)), ([0, 1, 2], [7, 3, 5])):
         table = O.CurrentOrders(spark, tempfile.mkdtemp(prefix="co-"), buckets=4)
-        for i, part in enumerate(order):
+        for i, part in zip(ids, order):
             table.upsert(log.where(split == part), i)
         assert_same_rows(table.read(), O.ORDER_HEADERS_CURRENT_UPSERT_SQL, sf001)
 

@@ -19,6 +19,7 @@ CASES = [
     (S, "product_order_counts"), (S, "pair_association_metrics"), (S, "product_jaccard_similarity"),
     (S, "product_cosine_similarity"), (S, "top_partners_per_product"), (S, "top_products_by_lines"),
     (S, "product_reorder_rate"), (S, "pair_counts_named"), (S, "aisle_pair_counts"),
+    (S, "pair_lift_by_department"),
     (S, "department_pair_counts"), (S, "basket_completion_recommendations"),
 ]
 
