@@ -3,9 +3,9 @@
 Two documents link when the Jaccard similarity of their sets of word shingles reaches a
 threshold.  The join finds every link without comparing all pairs:
 
-1. Documents with equal sets are one entry.  The hash space is cut into parts, one more than
-   two linked sets of a size can differ in, so linked sets agree on a whole part; the hash of
-   a part is a *mark*.  Marks that only one entry has are dropped.
+1. The hash space is cut into parts, one more than two linked sets of a size can differ in, so
+   linked sets agree on a whole part; the hash of a part is a *mark*.  Marks that only one
+   document has are dropped.  Documents with equal sets are one entry from there on.
 2. Entries are partitioned into groups of similar documents: each goes with its most frequent
    mark.  Large groups are split, so a group's shingles always fit in a task.
 3. An entry queries the groups in which some member shares one of its marks.  A group holds
@@ -34,25 +34,30 @@ GROUP_SHINGLES = 250_000
 # Small sets can leave parts of the hash space empty; they are then cut anew, up to this often.
 RECUTS = 8
 RECUT_PARTS = 16
+# A range of set sizes ends at this multiple of its start.  Wider ranges overlap less, but cut small
+# sets into more parts.
+RANGE_SPAN = 1.75
 
 
 @lru_cache(maxsize=8)
-def _size_classes(num: int, den: int) -> np.ndarray:
-    """The largest set size of each class; linked sets are in the same class or in neighbours."""
-    upto = [0]
-    while upto[-1] < 1 << 40:
-        upto.append((upto[-1] + 1) * den // num)
-    return np.array(upto[1:])
+def _size_ranges(num: int, den: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(starts, ends)`` of overlapping ranges of set sizes; linked sets are in a common range."""
+    starts, ends = [1], []
+    while True:
+        ends.append(max(int(starts[-1] * RANGE_SPAN), starts[-1] * den // num))
+        if ends[-1] > 1 << 40:
+            return np.array(starts), np.array(ends)
+        # the smallest set that links with one beyond the range
+        starts.append(-(-(ends[-1] + 1) * num // den))
 
 
 def marks(shingles: np.ndarray, num: int, den: int) -> np.ndarray:
     """Hashes such that two sets of Jaccard similarity ``num / den`` or more share at least one."""
-    n, classes, found = len(shingles), _size_classes(num, den), []
+    n, (starts, ends), found = len(shingles), _size_ranges(num, den), []
     if not n:
         return shingles
-    own = int(np.searchsorted(classes, n))
-    for size_class in (own, own + 1):
-        parts = int(2 * classes[size_class] * (den - num) // (den + num)) + 1
+    for size_range in np.flatnonzero((starts <= n) & (n <= ends)).tolist():
+        parts = int(2 * ends[size_range] * (den - num) // (den + num)) + 1
         edges = (np.arange(parts, dtype=np.float64) * (2.0 ** 64 / parts)).astype(np.uint64)
         for cut in range(RECUTS):
             values = shingles if not cut else np.sort(tokens.mix(shingles, cut))
@@ -61,7 +66,7 @@ def marks(shingles: np.ndarray, num: int, den: int) -> np.ndarray:
             filled = at[1:] > at[:-1]
             with np.errstate(over="ignore"):
                 content = sums[at[1:]] - sums[at[:-1]]
-                label = np.arange(parts, dtype=np.uint64) + np.uint64((size_class * RECUTS + cut) << 32)
+                label = np.arange(parts, dtype=np.uint64) + np.uint64((size_range * RECUTS + cut) << 32)
                 found.append(tokens.mix(content + tokens.mix(label, 3))[filled])
             if filled.all() or parts > RECUT_PARTS:
                 break
@@ -73,15 +78,22 @@ def _signed(values) -> np.ndarray:
 
 
 def _describe(width: int, num: int, den: int):
+    """Size, hashes and marks of each set; of equal sets in a task only the first has marks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
+            named = batch.column("doc_id").is_valid().to_pylist()
             for row, data, at in tokens.slices(batch.column("text")):
                 sizes, first, second, found = [], [], [], []
                 for own in tokens.shingle_sets(data, at, width):
                     sizes.append(len(own))
                     first.append(tokens.mix(own, 11).sum())
                     second.append(tokens.mix(own, 12).sum())
-                    found.append(marks(own, num, den))
+                    key = (sizes[-1], int(first[-1]), int(second[-1]))
+                    new = named[row + len(sizes) - 1] and key not in seen
+                    if new:
+                        seen.add(key)
+                    found.append(marks(own, num, den) if new else own[:0])
                 ends = np.cumsum([0] + [len(x) for x in found]).astype(np.int32)
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").slice(row, len(sizes)).cast(pa.int64()),
@@ -91,23 +103,12 @@ def _describe(width: int, num: int, den: int):
     return run
 
 
-def _shingles(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, data, at in tokens.slices(batch.column("text")):
-                sets = [x.tobytes() for x in tokens.shingle_sets(data, at, width)]
-                kept = batch.slice(row, len(sets)).drop_columns(["text"])
-                yield pa.record_batch([*kept.columns, pa.array(sets, pa.binary())],
-                                      [*kept.schema.names, "shingles"])
-    return run
-
-
-def _open_group(num: int, den: int):
+def _open_group(width: int, num: int, den: int):
     """Compare a block of queries with the members of one group; return a forest of their links."""
     def run(block: pa.Table) -> pa.Table:
         ids = block["node"].to_numpy().tolist()
         member = block["member"].to_numpy(zero_copy_only=False)
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block["shingles"]]
+        sets = [x for _, data, at in tokens.slices(block["text"]) for x in tokens.shingle_sets(data, at, width)]
         sizes = np.array([len(x) for x in sets])
         inside = np.flatnonzero(member)
         values = np.concatenate([sets[i] for i in inside]) if len(inside) else np.zeros(0, np.uint64)
@@ -167,14 +168,17 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, num: int = 80, den:
         "doc_id long, n_shingles long, set_a long, set_b long, marks array<long>"), "shingle-marks")
     key = ["n_shingles", "set_a", "set_b"]
     sets = rows.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("node"))
-    entries = (rows.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-               .select(F.col("doc_id").alias("node"), "n_shingles", F.explode("marks").alias("mark")))
-    common = entries.groupBy("mark").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    shared = stored(entries.join(common, "mark"), "shared-marks")
+    # most marks are in one document only and go before equal sets from different tasks are joined
+    marked = rows.select("doc_id", F.explode("marks").alias("mark"))
+    several = marked.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
+    nodes = rows.join(sets, key).select("doc_id", "node").distinct()
+    entries = stored(marked.join(several, "mark").join(nodes, "doc_id").select("node", "mark").distinct(), "common-marks")
+    holders = entries.groupBy("mark").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    shared = stored(entries.join(holders, "mark"), "shared-marks")
 
     # the group of an entry, split by its hash so that no group outgrows a task
-    home = shared.groupBy("node").agg(F.max(F.struct("holders", "mark"))["mark"].alias("group"),
-                                      F.max("n_shingles").alias("n_shingles"))
+    home = (shared.groupBy("node").agg(F.max(F.struct("holders", "mark"))["mark"].alias("group"))
+            .join(sets.groupBy("node").agg(F.max("n_shingles").alias("n_shingles")), "node"))
     split = home.groupBy("group").agg(_blocks(F.sum("n_shingles")).alias("splits"))
     home = stored(home.join(split, "group").select(
         "node", "n_shingles", "group", F.pmod(F.xxhash64("node"), "splits").cast("int").alias("part")), "groups")
@@ -195,9 +199,7 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, num: int = 80, den:
     work = asks.unionByName(members)
     texts = (docs.withColumnRenamed("doc_id", "node").join(work, "node")
              .select("node", "asked.group", "asked.part", "block", "member", "text"))
-    filled = texts.mapInArrow(
-        _shingles(width), "node long, group long, part int, block int, member boolean, shingles binary")
-    links = filled.groupBy("group", "part", "block").applyInArrow(_open_group(num, den), "a long, b long")
+    links = texts.groupBy("group", "part", "block").applyInArrow(_open_group(width, num, den), "a long, b long")
 
     classes = connected_components(links)
     named = sets.join(classes, "node", "left").select(*key, F.coalesce("component", "node").alias("component_id"))
