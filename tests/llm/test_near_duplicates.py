@@ -59,6 +59,14 @@ def test_equals_comparison_of_all_pairs(spark, monkeypatch, width, num, den, siz
     assert {tuple(r) for r in got.collect()} == brute(rows, width, num, den)
 
 
+@pytest.mark.parametrize("num,den", [(80, 100), (90, 100), (1, 2), (100, 100)])
+def test_linked_sizes_share_a_range(num, den):
+    starts, ends = N._size_ranges(num, den)
+    for small in range(1, 3000):
+        large = small * den // num  # the largest set that can link with the small one
+        assert ((starts <= small) & (large <= ends)).any()
+
+
 def test_odd_rows(spark):
     text = " ".join(f"v{i}" for i in range(50))
     rows = [(1, text, 9), (1, text, 9), (None, text, 1), (None, "alone", 2), (7, text + " more", None)]
