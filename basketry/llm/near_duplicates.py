@@ -34,9 +34,9 @@ GROUP_SHINGLES = 250_000
 # Small sets can leave parts of the hash space empty; they are then cut anew, up to this often.
 RECUTS = 8
 RECUT_PARTS = 16
-# A range of set sizes ends at this multiple of its start.  Wider ranges overlap less, but cut small
-# sets into more parts.
-RANGE_SPAN = 1.75
+# A range of set sizes ends at this multiple of the largest set that links with one of its first size.
+# Wider ranges overlap less, but cut small sets into more parts.
+RANGE_SPAN = 1.4
 
 
 @lru_cache(maxsize=8)
@@ -44,7 +44,7 @@ def _size_ranges(num: int, den: int) -> tuple[np.ndarray, np.ndarray]:
     """``(starts, ends)`` of overlapping ranges of set sizes; linked sets are in a common range."""
     starts, ends = [1], []
     while True:
-        ends.append(max(int(starts[-1] * RANGE_SPAN), starts[-1] * den // num))
+        ends.append(int(starts[-1] * den // num * RANGE_SPAN))
         if ends[-1] > 1 << 40:
             return np.array(starts), np.array(ends)
         # the smallest set that links with one beyond the range
