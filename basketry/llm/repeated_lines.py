@@ -1,87 +1,66 @@
 """Removal of passages of several lines that repeat anywhere in the corpus.
 
-Texts are cut into chunks of lines where a rolling hash over the hashes of the last lines says
-so.  The cuts depend on nearby lines only, so a passage is cut alike wherever it stands, also
-when lines before it were added or removed.  Chunks of two or more lines whose hashes repeat
-are compared byte by byte, and all but the first occurrence are removed.
+A passage of two or more lines repeats exactly where all its pairs of neighbouring lines do.  So
+the first place of every pair is looked up by a digest of its bytes, and a line goes if it is in a
+pair that an earlier place holds too.  That finds each repeated passage whole, however long it is
+and whatever stands around it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import tokens
 from .storage import documents, stored
 
-# Lines that the rolling hash covers, and lines per chunk on average.
-WINDOW = 2
-CHUNK_LINES = 2
+PAIRS = "_id long, _text long, line int, pair binary"
 
-CHUNKS = "_id long, _text long, start int, stop int, hash long"
 
+def line_spans(text: bytes) -> list[tuple[int, int]]:
+    """Start and stop of every line that isn't blank, without its line feed."""
+    found, at = [], 0
+    for line in text.split(b"\n"):
+        stop = at + len(line)
+        if line and not line.isspace():
+            found.append((at, stop))
+        at = stop + 1
+    return found
 
-def line_chunks(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(text number, start, stop, hash)`` of the chunks of two lines or more.
 
-    Start and stop are byte offsets in the text; a chunk ends after the line feed of its last line.
+def without_lines(text: bytes, gone: set[int]) -> tuple[bytes, int]:
+    """The text without the lines of these numbers, and how many lines that takes away.
+
+    Blank lines aren't numbered; they go with the line before them, or with the first one.
     """
-    breaks = np.union1d(np.flatnonzero(data == 10) + 1, at[1:])
-    breaks = breaks[breaks > 0]
-    starts = np.concatenate([[0], breaks[:-1]]).astype(np.int64) if len(breaks) else breaks
-    # the last line of a text hashes like the same line with a line feed
-    hashes = tokens.hash_runs(np.append(data, np.uint8(10)), starts, breaks)
-    open_end = np.flatnonzero(data[breaks - 1] != 10) if len(breaks) else breaks
-    if len(open_end):
-        closed = [np.append(data[starts[i]:breaks[i]], np.uint8(10)) for i in open_end]
-        ends = np.cumsum([len(x) for x in closed])
-        hashes[open_end] = tokens.hash_runs(np.concatenate(closed), np.concatenate([[0], ends[:-1]]), ends)
-    text = np.searchsorted(at, starts, side="right") - 1
-    with np.errstate(over="ignore"):
-        rolling = np.zeros(len(hashes), np.uint64)
-        for i in range(min(WINDOW, len(hashes))):
-            rolling[i:] += tokens.mix(hashes[:len(hashes) - i], i) * (text[i:] == text[:len(text) - i])
-    last = tokens.mix(rolling) % np.uint64(CHUNK_LINES) == 0
-    if len(last):
-        last[:-1] |= text[1:] != text[:-1]
-        last[-1] = True
-    stop = np.flatnonzero(last)
-    first = np.concatenate([[0], stop[:-1] + 1]).astype(np.int64) if len(stop) else stop
-    if not len(stop):
-        return text, starts, breaks, hashes
-    with np.errstate(over="ignore"):
-        place = np.arange(len(hashes)) - np.repeat(first, stop - first + 1)
-        content = np.add.reduceat(tokens.mix(hashes + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), 5), first)
-    several = stop > first
-    text, origin = text[first[several]], at[text[first[several]]]
-    return text, starts[first[several]] - origin, breaks[stop[several]] - origin, content[several]
+    starts = [0, *(start for start, _ in line_spans(text)[1:]), len(text)]
+    kept, lines = [], 0
+    for i, (start, stop) in enumerate(zip(starts, starts[1:])):
+        if i in gone:
+            lines += text.count(b"\n", start, stop) + (text[stop - 1:stop] != b"\n")
+        else:
+            kept.append(text[start:stop])
+    return b"".join(kept), lines
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, data, at in tokens.slices(batch.column("text")):
-            text, start, stop, content = line_chunks(data, at)
-            own = pa.array(text + row)
-            yield pa.record_batch({"_id": batch.column("_id").take(own), "_text": batch.column("_text").take(own),
-                                   "start": pa.array(start, pa.int32()), "stop": pa.array(stop, pa.int32()),
-                                   "hash": pa.array(content.view(np.int64))})
-
-
-def _bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the named chunks; the last line of a text gets its line feed."""
-    for batch in batches:
-        hashes, found = [], []
-        for text, chunks in zip(batch.column("text"), batch.column("chunks").to_pylist()):
-            text = text.as_buffer().to_pybytes()
-            for chunk in chunks:
-                own = text[chunk["start"]:chunk["stop"]]
-                hashes.append(chunk["hash"])
-                found.append(own if own.endswith(b"\n") else own + b"\n")
-        yield pa.record_batch({"hash": pa.array(hashes, pa.int64()), "content": pa.array(found, pa.binary())})
+        rows, lines, pairs = [], [], []
+        for row, text in enumerate(batch.column("text")):
+            text = text.as_buffer().to_pybytes() if text.is_valid else b""
+            spans = line_spans(text)
+            found = [blake2b(text[a:b], digest_size=16).digest() for (a, _), (_, b) in zip(spans, spans[1:])]
+            pairs += found
+            rows.append(np.full(len(found), row))
+            lines.append(np.arange(len(found), dtype=np.int32))
+        own = pa.array(np.concatenate(rows) if rows else [], pa.int64())
+        yield pa.record_batch({"_id": batch.column("_id").take(own), "_text": batch.column("_text").take(own),
+                               "line": pa.array(np.concatenate(lines) if lines else [], pa.int32()),
+                               "pair": pa.array(pairs, pa.binary())})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,12 +71,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 texts.append(text.as_py())
                 lines.append(0)
                 continue
-            whole, kept, at, gone = text.as_buffer().to_pybytes(), [], 0, 0
-            for start, stop in sorted({(x["start"], x["stop"]) for x in cuts}):
-                kept.append(whole[at:start])
-                gone += whole.count(b"\n", start, stop) + (whole[stop - 1:stop] != b"\n")
-                at = stop
-            texts.append((b"".join(kept) + whole[at:]).decode())
+            kept, gone = without_lines(text.as_buffer().to_pybytes(), {*cuts, *(i + 1 for i in cuts)})
+            texts.append(kept.decode())
             lines.append(gone)
         names = [n for n in batch.schema.names if n not in ("text", "_cuts")]
         yield pa.record_batch([*(batch.column(n) for n in names), pa.array(texts, pa.string()), pa.array(lines, pa.int64())],
@@ -105,33 +80,29 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``text`` freed of repeated multi-line chunks, and ``removed_lines``.
-
-    ``docs`` needs ``doc_id`` and ``text``; its other columns stay as they are.  The first
-    occurrence of a chunk, by ``doc_id`` and place, stays; rows without ``doc_id`` come first.
-    Repeated rows (equal in ``doc_id`` and text) count as one document and keep the same lines.
-    Null and empty texts stay as they are, and single lines are never removed, however often
-    they repeat.
+    """``docs`` with ``text`` freed of repeated passages of two or more lines, and ``removed_lines``.
+
+    ``docs`` needs ``doc_id`` and ``text``; its other columns stay as they are.  A line goes if it
+    lies in a passage that begins at an earlier place too, by ``doc_id`` and line, and doesn't
+    overlap it there; rows without ``doc_id`` come first.  So every line stays somewhere, and a
+    copy of a whole document becomes empty.  Repeated rows (equal in ``doc_id`` and text) count as
+    one document and keep the same lines.  Null and empty texts stay as they are.  Single lines are
+    never removed, however often they repeat; blank lines don't count as lines of a passage.
     """
     columns = [c for c in docs.columns if c != "removed_lines"]
+    key = ["_id", "_text"]
     rows = docs.select(*columns, F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("_id"),
                        F.xxhash64("text").alias("_text"))
-    chunks = stored(rows.select("_id", "_text", "text").mapInArrow(_find, CHUNKS), "line-chunks")
-    places = F.struct("_id", "_text", "start")
-    repeated = (chunks.groupBy("hash").agg(F.min(places).alias("first"), F.max(places).alias("last"))
+    pairs = stored(rows.select(*key, "text").mapInArrow(_find, PAIRS), "line-pairs")
+    places = F.struct(*key, "line")
+    repeated = (pairs.groupBy("pair").agg(F.min(places).alias("first"), F.max(places).alias("last"))
                 .where("first <> last").drop("last"))
-    marked = stored(chunks.join(repeated, "hash"), "repeated-chunks")
-
-    # both joins below deal out the texts in the same way, so they are shuffled once
-    key = ["_id", "_text"]
-    named = marked.groupBy(*key).agg(F.collect_set(F.struct("start", "stop", "hash")).alias("chunks"))
-    same = (rows.select(*columns, *key).join(named, key).select("text", "chunks")
-            .mapInArrow(_bytes, "hash long, content binary").distinct()
-            .groupBy("hash").agg(F.count(F.lit(1)).alias("contents")).where("contents = 1").select("hash"))
-    cuts = (marked.where(F.col("first") != places).join(same, "hash")
-            .groupBy(*key).agg(F.collect_set(F.struct("start", "stop")).alias("_cuts")))
+    # of three equal lines in a row, the second pair overlaps the first
+    before = F.struct(*key, (F.col("line") - 1).alias("line"))
+    cuts = (pairs.join(repeated, "pair").where((F.col("first") != places) & (F.col("first") != before))
+            .groupBy(*key).agg(F.collect_set("line").alias("_cuts")))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in columns and f.name != "text")
-    found = rows.select(*columns, *key).join(cuts, key, "left").drop(*key)
+    found = rows.join(cuts, key, "left").drop(*key)
     return found.mapInArrow(_cut, f"{schema}, text string, removed_lines long").select(*columns, "removed_lines")
 
 

@@ -1,46 +1,48 @@
-"""Removal of repeated passages against a plain count of chunks."""
+"""Removal of repeated passages against a search for every repeated run of lines."""
 
 from __future__ import annotations
 
 import random
 
-import numpy as np
-
 from basketry.llm import repeated_lines as R
 
 
-def chunks_of(text):
-    """``(start, stop, chunk)`` of one text on its own; every chunk ends with a line feed."""
-    data = np.frombuffer(text.encode(), np.uint8)
-    _, start, stop, _ = R.line_chunks(data, np.array([0, len(data)]))
-    return [(a, b, text.encode()[a:b].removesuffix(b"\n") + b"\n") for a, b in zip(start.tolist(), stop.tolist())]
+def without_repeated_runs(rows):
+    """Each text without its runs of two or more lines that also stand earlier, by comparing all runs."""
+    texts = {d: text.split("\n") for d, text in rows}
+    places = [(d, i) for d in sorted(texts) for i in range(len(texts[d]))]
+    gone = set()
+    for n, (d, i) in enumerate(places):
+        for e, k in places[:n]:
+            size = 0
+            while (i + size < len(texts[d]) and k + size < len(texts[e]) and texts[d][i + size] == texts[e][k + size]
+                   and (d != e or k + size < i)):
+                size += 1
+            if size > 1:
+                gone |= {(d, i + x) for x in range(size)}
+    return {d: [line for i, line in enumerate(lines) if (d, i) not in gone] for d, lines in texts.items()}
 
 
-def test_all_but_the_first_occurrence_go(spark):
+def test_every_repeated_run_goes(spark):
     r = random.Random(4)
-    passages = [[f"passage {p} line {i} {r.random()}" for i in range(12)] for p in range(5)]
+    passages = [[f"passage {p} line {i}" for i in range(size)] for p, size in enumerate([2, 2, 3, 3, 5, 5, 12])]
     rows = []
-    for d in range(120):
-        lines = [f"own {d} {i}" if r.random() < 0.8 else r.choice(["the end", "", "É"]) for i in range(r.randrange(9))]
+    for d in range(90):
+        lines = [f"own {d} {i}" if r.random() < 0.7 else r.choice(["the end", "more", "É"]) for i in range(r.randrange(1, 9))]
         at = r.randrange(len(lines) + 1)
-        rows.append((d, "\n".join(lines[:at] + r.choice([[], r.choice(passages)]) + lines[at:])))
-    seen, want = set(), {}
-    for d, text in rows:
-        gone = [(a, b) for a, b, c in chunks_of(text) if c in seen or seen.add(c)]
-        kept = text.encode()
-        for a, b in reversed(gone):
-            kept = kept[:a] + kept[b:]
-        want[d] = kept.decode()
+        rows.append((d, "\n".join(lines[:at] + r.choice([[], *passages]) + lines[at:])))
+    rows += [(90 + i, rows[i][1]) for i in range(10)] + [(100, "x\nx\nx"), (101, "y\ny\ny\ny"), (102, "a\nb\na\nb\na")]
+    want = without_repeated_runs(rows)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
-    got = {x["doc_id"]: x["text"] for x in R.remove_repeated_passages(docs).collect()}
-    assert got == want
-    assert sum(map(len, got.values())) < 0.6 * sum(len(t) for _, t in rows)
+    got = {x["doc_id"]: x for x in R.remove_repeated_passages(docs).collect()}
+    assert {d: x["text"].removesuffix("\n") for d, x in got.items()} == {d: "\n".join(lines) for d, lines in want.items()}
+    assert all(x["removed_lines"] == dict(rows)[d].count("\n") + 1 - len(want[d]) for d, x in got.items())
 
 
-def test_boundaries_resist_shifts():
-    lines = [f"line {i}" for i in range(40)]
-    a, b = ({c for _, _, c in chunks_of("\n".join(x))} for x in (lines, ["new"] + lines))
-    assert len(a & b) >= len(a) - 2
+def test_blank_lines_make_no_passage(spark):
+    rows = [(1, "one\n\nread more\n\ntwo"), (2, "three\n\nread more\n\nfour"), (3, "\n\none\n\nread more\n \n"), (4, "five\none\n\nread more")]
+    got = {x["doc_id"]: x["text"] for x in R.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: rows[1][1], 3: "", 4: "five\n"}
 
 
 def test_odd_rows(spark):
