@@ -1,18 +1,21 @@
-"""Licence notices that the licence scan looks for: short statements and usual header sentences."""
+"""Licence notices that the licence scan looks for: short statements and usual header sentences.
+
+Words in braces tell a licence or its version from others; they must be in a text as they stand here.
+"""
 
 NOTICES = {
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
+    "MIT": ["Released under {the MIT License}.", "Licensed under {the MIT License}.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "either version 3 of the License, or (at your option) any later version"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3."],
-    "BSD": ["Released under the BSD License.",
+    "Apache-2.0": ["Licensed under the {Apache License, Version 2.0}."],
+    "GPL-3.0": ["This work is licensed under the {GNU General Public License, version 3}.",
+                "either {version 3 of the License}, or (at your option) any later version"],
+    "GPL-2.0": ["This work is licensed under the {GNU General Public License, version 2}."],
+    "LGPL-3.0": ["Licensed under the {GNU Lesser General Public License, version 3}."],
+    "AGPL-3.0": ["Licensed under the {GNU Affero General Public License, version 3}."],
+    "BSD": ["Released under {the BSD License}.",
             "Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}."],
+    "CC-BY-4.0": ["Licensed under {CC BY 4.0}."],
+    "CC-BY-SA-4.0": ["Licensed under {CC BY-SA 4.0}."],
+    "CC-BY-NC-4.0": ["Licensed under {CC BY-NC 4.0}."],
 }

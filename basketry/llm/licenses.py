@@ -4,11 +4,14 @@ Templates are retrieved by the smallest hashes of a window's shingles.  A band i
 hash function, so a window that holds even a short notice shares a band with it almost surely:
 at a Jaccard similarity of 0.2, 32 bands miss one window in a thousand, and notices overlap
 several windows.  Retrieved templates are then compared shingle by shingle with the text around
-the window.  Everything runs as DataFrame operations.
+the window, and the words that hold a licence's name and version must all be there in order.
+Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +39,20 @@ def bands(own: Column) -> Column:
                        lambda i: F.array_min(F.transform(own, lambda s: F.xxhash64(s, i))))
 
 
+def joined(own: Column) -> Column:
+    """Shingles as text, each between blanks, to look for runs of them."""
+    return F.concat(F.lit(" "), F.array_join(own.cast("array<string>"), " "), F.lit(" "))
+
+
 def templates(spark: SparkSession, notices: dict[str, list[str]]) -> DataFrame:
-    """``(license, notice, wanted, bands)`` of every notice of three words or more."""
-    rows = [(name, text) for name, texts in notices.items() for text in texts]
-    found = spark.createDataFrame(rows, "license string, notice string")
-    return (found.withColumn("wanted", F.array_distinct(F.filter(shingles(F.col("notice")), lambda s: s.isNotNull())))
+    """``(license, notice, marks, wanted, bands)`` of every notice of three words or more.
+
+    ``marks`` are the runs of shingles of the words in braces, which need three words or more.
+    """
+    rows = [(name, text, re.findall(r"\{(.*?)\}", text)) for name, texts in notices.items() for text in texts]
+    found = spark.createDataFrame(rows, "license string, notice string, marks array<string>")
+    return (found.withColumn("marks", F.transform("marks", lambda m: joined(shingles(m))))
+            .withColumn("wanted", F.array_distinct(F.filter(shingles(F.col("notice")), lambda s: s.isNotNull())))
             .where(F.size("wanted") > 0).withColumn("bands", bands(F.col("wanted"))))
 
 
@@ -48,7 +60,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, leas
     """Licence notices in whole texts: ``(doc_id, license, containment, word)``.
 
     There is one row for each document and licence whose best-matching notice has ``least`` of its
-    shingles in the text; ``word`` is where the first such window begins.  Case and punctuation
+    shingles in the text, and all its words in braces; ``word`` is where the first such window begins.  Case and punctuation
     don't count.  Null, empty and very short texts have no notice.  Repeated rows count once.
     ``notices`` is a parameter of fixed size, so its table is broadcast.
     """
@@ -61,14 +73,15 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, leas
     windows = (texts.select("doc_id", "own", F.explode(starts).alias("start"))
                .withColumn("inner", F.filter(F.slice("own", F.col("start"), WINDOW), lambda s: s.isNotNull()))
                .where(F.size("inner") > 0))
-    keys = known.select("license", "wanted", F.posexplode("bands").alias("band", "value"))
+    keys = known.select("license", "marks", "wanted", F.posexplode("bands").alias("band", "value"))
     retrieved = (windows.select("doc_id", "own", "start", F.posexplode(bands(F.col("inner"))).alias("band", "value"))
                  .join(F.broadcast(keys), ["band", "value"]))
     length = F.size("wanted")
     begin = F.greatest(F.col("start") - length, F.lit(1))
     near = F.slice("own", begin, F.col("start") - begin + WINDOW + length)
     return (retrieved.withColumn("containment", F.size(F.array_intersect("wanted", near)) / length)
-            .where(F.col("containment") >= least).groupBy("doc_id", "license")
+            .where(F.col("containment") >= least)
+            .where(F.forall("marks", lambda m: F.contains(joined(near), m))).groupBy("doc_id", "license")
             .agg(F.max("containment").alias("containment"), (F.min("start") - 1).alias("word")))
 
 

@@ -14,12 +14,13 @@ def words(text):
 
 
 def holds(text, notice, least=0.8):
-    """Some stretch of the text has the notice's shingles."""
+    """Some stretch of the text has the notice's shingles, and the words in braces as they stand."""
     w, n = words(text), words(notice)
     want = {tuple(n[i:i + 3]) for i in range(len(n) - 2)}
     size = len(n) + 4
+    marks = [f" {' '.join(words(m))} " for m in re.findall(r"\{(.*?)\}", notice)]
     return any(len(want & {tuple(w[i:i + 3]) for i in range(a, min(a + size, len(w) - 2))}) >= least * len(want)
-               for a in range(max(1, len(w) - 2)))
+               and all(m in f" {' '.join(w[a:a + size + 2])} " for m in marks) for a in range(max(1, len(w) - 2)))
 
 
 def test_finds_every_notice(spark):
@@ -39,6 +40,12 @@ def test_finds_every_notice(spark):
     assert want and len(want - got) <= len(want) // 100 and not got - want
 
 
+def test_versions_are_told_apart(spark):
+    rows = [(v, f"Some text. This work is licensed under the GNU General Public License, version {v}. More text.") for v in (1, 2, 3)]
+    got = L.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((x["doc_id"], x["license"]) for x in got) == [(2, "GPL-2.0"), (3, "GPL-3.0")]
+
+
 def test_odd_rows(spark):
     rows = [(None, "Released under the MIT License.", "a"), (1, None, "b"), (2, "", "c"), (3, "MIT", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, license string")
