@@ -17,6 +17,8 @@ def holds(text, notice, least=0.8):
     """Some stretch of the text has the notice's shingles, and the words in braces as they stand."""
     w, n = words(text), words(notice)
     want = {tuple(n[i:i + 3]) for i in range(len(n) - 2)}
+    if len(want & {tuple(w[i:i + 3]) for i in range(len(w) - 2)}) < least * len(want):
+        return False
     size = len(n) + 4
     marks = [f" {' '.join(words(m))} " for m in re.findall(r"\{(.*?)\}", notice)]
     return any(len(want & {tuple(w[i:i + 3]) for i in range(a, min(a + size, len(w) - 2))}) >= least * len(want)
@@ -46,6 +48,27 @@ def test_versions_are_told_apart(spark):
     assert sorted((x["doc_id"], x["license"]) for x in got) == [(2, "GPL-2.0"), (3, "GPL-3.0")]
 
 
+def test_usual_headers(spark):
+    gnu = ("{0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by the "
+           "Free Software Foundation; either version {2} of the License, or (at your option) any later version.")
+    want = {
+        gnu.format("This program", "General Public License", "2"): "GPL-2.0",
+        gnu.format("This program", "General Public License", "3"): "GPL-3.0",
+        gnu.format("This library", "Lesser General Public License", "2.1"): "LGPL-2.1",
+        gnu.format("This library", "Lesser General Public License", "3"): "LGPL-3.0",
+        gnu.format("This program", "Affero General Public License", "3"): "AGPL-3.0",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": "ISC",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "In no event will the authors be held liable for any damages arising from the use of this software.": "Zlib",
+        "made available under the terms of the Eclipse Public License 2.0 which is available at": "EPL-2.0",
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported": "CC-BY-NC-SA-3.0",
+    }
+    got = L.scan_licenses(spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")).collect()
+    assert sorted((x["doc_id"], x["license"]) for x in got) == list(enumerate(want.values()))
+
+
 def test_odd_rows(spark):
     rows = [(None, "Released under the MIT License.", "a"), (1, None, "b"), (2, "", "c"), (3, "MIT", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, license string")
