@@ -8,9 +8,10 @@ threshold.  The join finds every link without comparing all pairs:
    document has are dropped.  Documents with equal sets are one entry from there on.
 2. Entries are partitioned into groups of similar documents: each goes with its most frequent
    mark.  Large groups are split, so a group's shingles always fit in a task.
-3. An entry queries the groups in which some member shares one of its marks.  A group holds
-   the union of its members' shingles; the overlap with that union bounds the overlap with
-   every member, and only groups whose bound reaches the threshold are opened and compared.
+3. An entry queries the groups in which some member shares one of its marks.  The texts of
+   members and queries are brought together, and the union of the members' shingles is built
+   there.  The overlap with it bounds the overlap with every member, so a query below the
+   threshold is not compared with single members.
 4. Tasks return a spanning forest of the links they find, never all pairs of a group, and the
    connected components of all forests give the classes.
 """
