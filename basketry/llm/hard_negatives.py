@@ -170,9 +170,9 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5, negat
     positive_score, negative_score``.
 
     Rows with a null id, label or vector or with a null or non-finite component take no part.
-    Exact repeats of a row count once, and an anchor never meets rows of its own id; of different
-    rows that share an anchor's id, the first by label and vector is the anchor.  Without anchors
-    or rows the result is empty.  Scores from ``2**53`` on are rounded.
+    For an anchor, rows of equal id and score count once, and rows of its own id don't count; of
+    different rows that share an anchor's id, the first by label and vector is the anchor.  Without
+    anchors or rows the result is empty.  Scores from ``2**53`` on are rounded.
     """
     spark = rows.sparkSession
     usable = rows.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), "embedding").where(

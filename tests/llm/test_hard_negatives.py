@@ -23,8 +23,8 @@ def searched(rows, is_anchor, positives, negatives, share, scale):
         seen.add(a)
         scored = sorted((-sum(x * y for x, y in zip(v, w)), i, other) for i, other, w in usable)
         for p, i in [(-s, i) for s, i, other in scored if other == label and i != a][:positives]:
-            inside = [(-s, j) for s, j, other in scored if other != label and share * p <= -100 * s <= 100 * p and j != a]
-            out += [(a, i, k, j, p, s) for k, (s, j) in enumerate(inside[:negatives], 1)]
+            inside = {(s, j) for s, j, other in scored if other != label and share * p <= -100 * s <= 100 * p and j != a}
+            out += [(a, i, k, j, p, -s) for k, (s, j) in enumerate(sorted(inside)[:negatives], 1)]
     return sorted(out)
 
 
