@@ -16,10 +16,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..sources.tables import read_table
 from . import subwords
+from .samples import held_out_fold, labelled_documents, sampled_texts
 from .storage import documents
 
 # The training sample: documents of each label, and the longest text among them in bytes.
@@ -140,11 +139,7 @@ def fit_on(labelled: DataFrame) -> Model:
     At most ``SAMPLE_DOCUMENTS`` documents of each label are taken, of at most ``SAMPLE_BYTES``
     bytes each.  Rows without label or text are left out; without any row no text is toxic.
     """
-    usable = labelled.where("toxic in (0, 1) and octet_length(text) between 1 and " + str(SAMPLE_BYTES))
-    rows = [row for label in (0, 1) for row in usable.where(F.col("toxic") == label)
-            .select("text", "toxic", F.xxhash64("doc_id", "text").alias("turn"))
-            .orderBy("turn", "text").limit(SAMPLE_DOCUMENTS).collect()]
-    return fit([x["text"] for x in rows], [x["toxic"] for x in rows])
+    return fit(*sampled_texts(labelled, "toxic", SAMPLE_DOCUMENTS, SAMPLE_BYTES))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -165,15 +160,13 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     return docs.mapInArrow(run, f"{schema}, score double, predicted int")
 
 
-def labelled_documents(spark: SparkSession, base: str, docs: DataFrame) -> DataFrame:
-    """``docs`` that have a toxicity label in the ``labels`` table."""
-    labels = read_table(spark, base, "labels", "doc_id", "toxic")
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+def labelled(spark: SparkSession, base: str, docs: DataFrame) -> DataFrame:
+    """``docs`` with a toxicity label, thinned to a few times the training sample."""
+    return labelled_documents(spark, base, docs, "toxic", SAMPLE_DOCUMENTS)
 
 
 def toxicity_scores(spark: SparkSession, base: str, folds: int = 5) -> DataFrame:
     """Toxicity of every document; labels of one fold of the ids are held out of training."""
-    docs = documents(spark, base, "doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0
-    model = fit_on(labelled_documents(spark, base, docs.where(~held_out)))
-    return score(docs.withColumn("held_out", held_out), model).select("doc_id", "held_out", "score", "predicted")
+    docs = documents(spark, base, "doc_id", "text").withColumn("held_out", held_out_fold("doc_id", folds))
+    model = fit_on(labelled(spark, base, docs.where("not held_out")))
+    return score(docs, model).select("doc_id", "held_out", "score", "predicted")
