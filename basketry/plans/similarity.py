@@ -66,7 +66,7 @@ def pair_association_metrics(spark: SparkSession, base: str) -> DataFrame:
         (c / total).alias("support"),
         (c / F.col("n1")).alias("confidence_1_2"),
         (c / F.col("n2")).alias("confidence_2_1"),
-        (c.cast("double") / F.col("n1") * total / F.col("n2")).alias("lift"))
+        (c.cast("double") * total / (F.col("n1").cast("double") * F.col("n2"))).alias("lift"))
 
 
 def product_jaccard_similarity(spark: SparkSession, base: str) -> DataFrame:
