@@ -44,7 +44,9 @@ def test_bundles_equal_choice_one_by_one(spark, request, folder):
     assert sorted(map(tuple, O.bundle_offer_selection(spark, base).collect())) == want
 
 
-def test_disjoint_pairs_with_ties_and_chains(spark):
+@pytest.mark.parametrize("block", [1_000_000, 100, 3])
+def test_disjoint_pairs_with_ties_and_chains(spark, monkeypatch, block):
+    monkeypatch.setattr(O, "BLOCK_PAIRS", block)
     r = random.Random(1)
     found = {tuple(sorted(r.sample(range(60), 2))): r.randrange(1, 4) for _ in range(400)}
     found |= {(100 + i, 101 + i): 50 - i for i in range(9)}  # each pair just ahead of the next
