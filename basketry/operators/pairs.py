@@ -190,13 +190,13 @@ def pair_ranking(counts: DataFrame) -> DataFrame:
     return counts.orderBy(*rank_order())
 
 
-def with_pair_rank(counts: DataFrame, out: str = "rank") -> DataFrame:
-    """Add a 1-based, gap-free rank in ranking order without gathering rows in one task.
+def with_rank(df: DataFrame, order: Sequence, out: str = "rank") -> DataFrame:
+    """Add a 1-based, gap-free rank in ``order`` without gathering rows in one task.
 
     The rank is computed from a global sort: rows are range-partitioned and sorted, then
     each partition's offset is the sum of the row counts of the partitions before it.
     """
-    ranked = counts.orderBy(*rank_order()).withColumn("_part", F.spark_partition_id())
+    ranked = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
     # materialised so that the sizes and the rows read the very same sorted partitions
     ranked = materialize(ranked.withColumn("_local", F.monotonically_increasing_id()))
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),
@@ -207,4 +207,9 @@ def with_pair_rank(counts: DataFrame, out: str = "rank") -> DataFrame:
                            F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
     out_col = (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("long")
     return (ranked.join(F.broadcast(offsets), "_part")
-            .select(*counts.columns, out_col.alias(out)))
+            .select(*df.columns, out_col.alias(out)))
+
+
+def with_pair_rank(counts: DataFrame, out: str = "rank") -> DataFrame:
+    """Add each pair's 1-based rank in ranking order."""
+    return with_rank(counts, rank_order(), out)

@@ -163,3 +163,30 @@ def test_embeddings_and_segments(spark, sf001):
     assert emb["product_id"].is_unique and all(len(v) == 32 for v in emb["embedding"])
     seg = L.product_segments_kmeans(spark, sf001).toPandas()
     assert seg["product_id"].is_unique and seg["segment"].between(0, 7).all()
+
+
+def test_calibration_groups(spark):
+    for n in (0, 3, 10, 47, 200):
+        rows = [((i * 7 % n) / n, i % 2) for i in range(n)]
+        got = L.calibration(spark.createDataFrame(rows, "probability double, label int").repartition(4)).orderBy("decile").collect()
+        rows.sort()
+        at, want = 0, []
+        for k in range(min(n, 10)):
+            part = rows[at:at + n // 10 + (k < n % 10)]
+            at += len(part)
+            want.append((k + 1, len(part), sum(y for _, y in part), sum(p for p, _ in part) / len(part)))
+        assert [(x[0], x[1], x[2]) for x in got] == [x[:3] for x in want]
+        assert all(math.isclose(x["mean_probability"], w[3], abs_tol=1e-12) for x, w in zip(got, want))
+
+
+def test_reorder_probabilities_are_calibrated(spark, sf001):
+    got = L.reorder_prediction_calibration(spark, sf001).orderBy("decile").collect()
+    lines = sum(x["lines"] for x in got)
+    want = duck(sf001).execute("""
+        WITH newest AS (SELECT order_id, arg_max((shopper_id, order_number), updated_at) AS x FROM order_headers GROUP BY 1),
+        last AS (SELECT max((x[2], order_id))[2] AS order_id FROM newest GROUP BY x[1])
+        SELECT count(*), sum(y) FROM (SELECT max(reordered) AS y FROM order_lines WHERE product_id IS NOT NULL
+                                      AND order_id IN (SELECT order_id FROM last) GROUP BY order_id, product_id)""").fetchone()
+    assert (lines, sum(x["reorders"] for x in got)) == want
+    assert [x["mean_probability"] for x in got] == sorted(x["mean_probability"] for x in got)
+    assert sum(abs(x["mean_probability"] - x["observed_rate"]) * x["lines"] for x in got) / lines <= 0.1
