@@ -9,13 +9,18 @@ earlier output intact.  The record count is the number of valid data lines, repe
 ``run_csv_quarantine_job`` is the tolerant form: malformed lines are written with their file
 and line number to a quarantine table and the pairs are counted from the valid lines.
 
-The output folder is by default the input path minus its last two segments plus ``/out/``.
-Relative inputs are refused, and so are outputs in another bucket or above the input.
+Both take one input path or several, and the headers that the files may start with.
+
+The output folder is by default the input path minus its last two segments plus ``/out/``; several
+inputs must agree on it.  Relative inputs are refused, and so are outputs in another bucket or above
+an input.
 """
 
 from __future__ import annotations
 
+import argparse
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +31,9 @@ from ..operators import pairs as P
 from ..session import materialize
 from ..sources.csv_sink import read_csv, write_single_csv
 from ..sources.text import scan_numbered_lines
-from .exports import classify_lines
 
+# Headers that the strict job skips on line 1, in English and in Italian.
+JOB_HEADERS = ("order_id,product_id", "ordine_id,prodotto_id")
 RESULT_SCHEMA = "product1 INT, product2 INT, count INT"
 QUARANTINE_RESULT_SCHEMA = "product1 INT, product2 INT, count BIGINT"
 # How many malformed lines an error message quotes.
@@ -56,15 +62,26 @@ def _authority(path: str) -> str | None:
     return scheme + "://" + rest.split("/", 1)[0] + "/"
 
 
-def derive_output_path(input_path: str) -> str:
+def _inputs(paths: str | Sequence[str]) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
+def derive_output_path(input_paths: str | Sequence[str]) -> str:
     """The input path minus its last two segments, plus ``/out/``; unsafe results refused."""
-    out = "/".join(_split(input_path)[:-2]) + "/out/"
-    check_output_path(input_path, out)
-    return out
+    found = sorted({"/".join(_split(path)[:-2]) + "/out/" for path in _inputs(input_paths)})
+    if len(found) != 1:
+        raise UnsafeOutputPath(f"the inputs lead to {len(found)} output folders {found}; name one")
+    check_output_path(input_paths, found[0])
+    return found[0]
+
 
+def check_output_path(input_paths: str | Sequence[str], output_path: str) -> None:
+    """Refuse relative inputs, and outputs in another bucket or above an input."""
+    for input_path in _inputs(input_paths):
+        _check_output_path(input_path, output_path)
 
-def check_output_path(input_path: str, output_path: str) -> None:
-    """Refuse relative inputs, and outputs in another bucket or above the input."""
+
+def _check_output_path(input_path: str, output_path: str) -> None:
     if not re.match(r"([A-Za-z][\w+.-]*:)?/", input_path):
         raise UnsafeOutputPath(f"input {input_path!r} is relative")
     auth = _authority(input_path)
@@ -99,19 +116,26 @@ def _ranked_pairs(classified: DataFrame) -> DataFrame:
     return P.pair_counts(purchases)
 
 
-def read_purchase_lines(spark: SparkSession, input_path: str) -> DataFrame:
-    """Numbered, classified lines of the purchase CSV files under ``input_path``.
+def read_purchase_lines(spark: SparkSession, input_paths: str | Sequence[str],
+                        headers: Sequence[str] = LN.HEADERS) -> DataFrame:
+    """Numbered, classified lines of the purchase CSV files under the input paths.
 
-    ``file_name`` is relative to ``input_path`` when that is a folder.
+    ``file_name`` is relative to the input path if there is only one and it is a folder.
     """
-    return classify_lines(scan_numbered_lines(spark, input_path, root=input_path))
+    paths = _inputs(input_paths)
+    numbered = scan_numbered_lines(spark, paths, root=paths[0] if len(paths) == 1 else None)
+    return LN.classify_frame(numbered, headers=headers)
+
 
+def run_csv_job(spark: SparkSession, input_paths: str | Sequence[str], output_path: str | None = None,
+                headers: Sequence[str] = JOB_HEADERS) -> CsvJobReport:
+    """The strict job; raises ``MalformedInputError`` before writing if any line is malformed.
 
-def run_csv_job(spark: SparkSession, input_path: str, output_path: str | None = None) -> CsvJobReport:
-    """The strict job; raises ``MalformedInputError`` before writing if any line is malformed."""
-    output_path = output_path or derive_output_path(input_path)
-    check_output_path(input_path, output_path)
-    classified = materialize(read_purchase_lines(spark, input_path))
+    Line 1 of a file is skipped if it starts with one of ``headers``.
+    """
+    output_path = output_path or derive_output_path(input_paths)
+    check_output_path(input_paths, output_path)
+    classified = materialize(read_purchase_lines(spark, input_paths, headers))
     counts = _kind_counts(classified)
     if counts[LN.MALFORMED]:
         bad = (classified.where(F.col("kind") == LN.MALFORMED)
@@ -123,12 +147,12 @@ def run_csv_job(spark: SparkSession, input_path: str, output_path: str | None =
     return CsvJobReport(output_path, counts[LN.DATA], counts[LN.HEADER], 0)
 
 
-def run_csv_quarantine_job(spark: SparkSession, input_path: str, output_path: str,
-                           quarantine_path: str) -> CsvJobReport:
+def run_csv_quarantine_job(spark: SparkSession, input_paths: str | Sequence[str], output_path: str,
+                           quarantine_path: str, headers: Sequence[str] = LN.HEADERS) -> CsvJobReport:
     """The tolerant job: pairs from valid lines, malformed lines written to quarantine."""
-    check_output_path(input_path, output_path)
-    check_output_path(input_path, quarantine_path)
-    classified = materialize(read_purchase_lines(spark, input_path))
+    check_output_path(input_paths, output_path)
+    check_output_path(input_paths, quarantine_path)
+    classified = materialize(read_purchase_lines(spark, input_paths, headers))
     (classified.where(F.col("kind") == LN.MALFORMED)
      .select("file_name", "line_no", "value")
      .write.mode("overwrite").parquet(quarantine_path))
@@ -145,12 +169,14 @@ def read_job_output(spark: SparkSession, output_path: str, schema: str = RESULT_
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Run the strict job on ``INPUT [OUTPUT]``; the README shows how to submit it."""
-    import sys
-
-    args = list(sys.argv[1:] if argv is None else argv)
+    """Run the strict job from the command line; the README shows how to submit it."""
+    parser = argparse.ArgumentParser(description="Count the orders behind each pair of products.")
+    parser.add_argument("inputs", nargs="+", help="files or folders with order_id,product_id lines")
+    parser.add_argument("--output", help="folder of the result; by default derived from the inputs")
+    parser.add_argument("--header", action="append", help="a header that files may start with")
+    args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("copurchase-csv-job").getOrCreate()
-    report = run_csv_job(spark, args[0], args[1] if len(args) > 1 else None)
+    report = run_csv_job(spark, args.inputs, args.output, args.header or JOB_HEADERS)
     print(f"output: {report.output_path}")
     print(f"record count: {report.record_count}")
 

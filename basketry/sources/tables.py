@@ -45,5 +45,9 @@ def purchase_lines(spark: SparkSession, base: str, *columns: str) -> DataFrame:
     return read_table(spark, base, "purchase_lines", *columns)
 
 
+def clean_purchase_lines(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    return read_table(spark, base, "clean_purchase_lines", *columns)
+
+
 def cart_events(spark: SparkSession, base: str, *columns: str) -> DataFrame:
     return read_table(spark, base, "cart_events", *columns)

@@ -6,8 +6,12 @@ from __future__ import annotations
 import glob
 import gzip
 import os
+import shutil
+import subprocess
+import sys
 import tempfile
 
+import pyspark
 import pytest
 
 from basketry.plans import csv_job as J
@@ -170,3 +174,32 @@ def test_unsafe_quarantine_is_refused(spark):
     with pytest.raises(J.UnsafeOutputPath):
         J.run_csv_quarantine_job(spark, root, f"{root}-out", os.path.dirname(root))
     assert os.path.exists(os.path.join(root, "a.csv"))
+
+
+def test_several_inputs_and_headers(spark):
+    root = write_files({"in/a/x.csv": b"Ordine_ID,prodotto_id\n1,1\n1,2\n", "in/b/x.csv": b"1,3\n2,1\n", "in/b/y.csv": b"order_id,product_id\n2,2\n",
+                        "in/c/unread.csv": b"1,9\n"})
+    paths = [f"{root}/in/a", f"{root}/in/b"]
+    report = J.run_csv_job(spark, paths)
+    assert (report.output_path, report.record_count, report.header_lines) == (f"{root}/out/", 5, 2)
+    assert read_text_parts(report.output_path) == ["product1,product2,count", "1,2,2", "1,3,1", "2,3,1"]
+    with pytest.raises(J.MalformedInputError):
+        J.run_csv_job(spark, paths, headers=["order_id,product_id"])
+    with pytest.raises(J.UnsafeOutputPath):
+        J.run_csv_job(spark, [f"{root}/in/a", f"{root}/in/b/x.csv"])
+    with pytest.raises(J.UnsafeOutputPath):
+        J.run_csv_job(spark, paths, f"{root}/in")
+
+
+def test_submitted_command(tmp_path):
+    """The command that the README shows, with the package shipped as an archive."""
+    root = write_files({"in/parts/x.csv": b"codice,articolo\n1,1\n1,2\n"})
+    package = os.path.dirname(os.path.dirname(os.path.dirname(J.__file__)))
+    archive = shutil.make_archive(str(tmp_path / "basketry"), "zip", package, "basketry")
+    (tmp_path / "csv_job.py").write_text("from basketry.plans.csv_job import main; main()")
+    done = subprocess.run(
+        [os.path.join(os.path.dirname(pyspark.__file__), "bin", "spark-submit"), "--master", "local[2]",
+         "--conf", "spark.ui.enabled=false", "--py-files", archive, "csv_job.py", f"{root}/in/parts", "--header", "codice,articolo"],
+        cwd=tmp_path, env=os.environ | {"PYSPARK_PYTHON": sys.executable}, capture_output=True, text=True, timeout=300)
+    assert "record count: 2" in done.stdout, done.stderr[-2000:]
+    assert read_text_parts(f"{root}/out") == ["product1,product2,count", "1,2,1"]
