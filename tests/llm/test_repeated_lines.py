@@ -56,3 +56,16 @@ def test_odd_rows(spark):
     assert by.count(next(x for x in by if x[0] == "a")) == 2
     assert next(x for x in by if x[1] == 3)[3] > 15
     assert R.remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_near_copies_are_spared(spark):
+    r = random.Random(9)
+    line = lambda: " ".join(f"w{r.randrange(5000)}" for _ in range(12))
+    whole = [line() for _ in range(30)]
+    passage = [line() for _ in range(5)]
+    changed = [x + " more" if i % 9 == 4 else x for i, x in enumerate(whole)]
+    texts = {1: whole, 2: changed, 3: whole, 4: [line() for _ in range(9)] + passage, 5: passage + [line() for _ in range(9)]}
+    docs = spark.createDataFrame([(i, "\n".join(x)) for i, x in texts.items()] + [(6, None), (7, "")], "doc_id long, text string")
+    got = {x["doc_id"]: x["text"] for x in R.remove_repeated_passages(docs, spare_near_copies=True).collect()}
+    want = {1: whole, 2: changed, 3: [], 4: texts[4], 5: texts[5][5:]}
+    assert got == {i: "\n".join(x) for i, x in want.items()} | {6: None, 7: ""}
