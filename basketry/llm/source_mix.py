@@ -58,6 +58,11 @@ def mix(sizes: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: f
     taken whole, so a source misses its target by about one document at most.  Rows with the
     same ``doc_id`` are taken separately; an empty document has size 0 and is taken at least once.
     """
+    return _queued(sizes, weights, share, most, seed).drop("_turn", "_range", "_ranges")
+
+
+def _queued(sizes: DataFrame, weights: tuple[float, ...], share: float, most: int, seed: int) -> DataFrame:
+    """``mix`` with each document's place in its source's queue: ``_range`` of ``_ranges``, then ``_turn``."""
     total = sizes.agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("words")).first()
     ranges, budget = max(1, total["rows"] // RANGE_ROWS), share * (total["words"] or 0)
     sources = weights_in_turn(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
@@ -75,7 +80,7 @@ def mix(sizes: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: f
     queue = stored(
         sent.join(starts, sent["source"].eqNullSafe(starts["_source"]) & (sent["_range"] == starts["_in"]))
         .withColumn("_sent", F.col("_sent") + F.col("_before"))
-        .drop("_turn", "_range", "_source", "_in", "_before"), "virtual-times")
+        .drop("_source", "_in", "_before"), "virtual-times")
 
     def finish(copy: int) -> Column:
         return F.coalesce(F.try_divide(F.col("_sent") + copy * F.col("source_size"), F.col("target")), F.lit(0.0))
@@ -94,7 +99,7 @@ def mix(sizes: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: f
                 .where(F.col("spent") > budget).agg(F.min("time")).first()[0])
         end = last
     copies = sum((F.when(finish(i) < end, 1).otherwise(0) for i in range(most)), F.lit(0))
-    return queue.withColumn("copies", copies).drop("_sent")
+    return queue.withColumn("copies", copies).withColumn("_ranges", F.lit(ranges).cast("long")).drop("_sent")
 
 
 def sized(docs: DataFrame) -> DataFrame:
@@ -102,13 +107,23 @@ def sized(docs: DataFrame) -> DataFrame:
     return stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
 
 
-def mixed(docs: DataFrame, **options) -> DataFrame:
+def mixed(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5, most: int = 2,
+          seed: int = 0) -> DataFrame:
     """``docs`` with each row as often as ``mix`` takes its document; rows may vanish or repeat.
 
-    Repeated rows with the same ``doc_id`` are all taken as often as the first of them.
+    A source is taken in the order of its queue, so all that a text has to meet is the last place of its
+    source that is taken once, twice and so on.  Texts are not shuffled.  Repeated rows with the same
+    ``doc_id`` and source are all taken as often as the first of them.
     """
-    taken = mix(sized(docs), **options).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    return (docs.join(taken.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
+    queue = _queued(sized(docs), weights, share, most, seed)
+    place = F.struct("_range", "_turn", "doc_id")
+    last = stored(queue.groupBy(F.col("source").alias("_source")).agg(
+        F.max(F.col("_ranges")).alias("_ranges"),
+        *(F.max(F.when(F.col("copies") >= n, place)).alias(f"_last{n}") for n in range(1, most + 1))), "last-places")
+    turn = F.xxhash64(F.lit(seed), "doc_id")
+    own = F.struct(F.pmod(turn, F.col("_ranges")).alias("_range"), turn.alias("_turn"), F.col("doc_id"))
+    copies = sum((F.when(own <= F.col(f"_last{n}"), 1).otherwise(0) for n in range(1, most + 1)), F.lit(0))
+    return (docs.join(last, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_copies", copies).where("_copies > 0")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns))
 
 

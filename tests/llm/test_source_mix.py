@@ -61,3 +61,15 @@ def test_word_count(spark):
     texts = [(None, 0), ("", 0), (" \t\n\v\f\r", 0), ("a b c\nd", 3), ("\x1ca", 1)]
     rows = spark.createDataFrame(texts, "text string, n long")
     assert [r[0] for r in rows.select(M.word_count(rows["text"])).collect()] == [n for _, n in texts]
+
+
+@pytest.mark.parametrize("ranges", [20_000, 50])
+def test_rows_repeat_as_often_as_the_mix_takes_them(spark, monkeypatch, ranges):
+    monkeypatch.setattr(M, "RANGE_ROWS", ranges)
+    r = random.Random(3)
+    rows = [(i, r.choice(["a", "a", "a", "b", "c", None]), "word " * r.choice([0, 1, 9]) or None, 0) for i in range(900)] + [(None, "b", "x y", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, copies int")
+    want = {x["doc_id"]: x["copies"] for x in M.mix(M.sized(docs)).collect() if x["copies"]}
+    got = M.mixed(docs)
+    assert got.columns == docs.columns and Counter(x["doc_id"] for x in got.collect()) == want
+    assert M.mixed(docs.limit(0)).count() == 0
