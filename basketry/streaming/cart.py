@@ -1,8 +1,7 @@
 """Cart-event streams: shopper sessions split by inactivity, and hourly trending products.
 
-Both jobs read the cart events as a stream and keep their state as per-batch Parquet folders
-under a commit log (see ``store``), so they resume after a stop without losing or repeating
-events.  Redelivered events are dropped against the ids already seen; only batches still
+Both jobs read the cart events as a stream and resume after a stop without losing or repeating
+events.  Sessions are kept as per-batch Parquet folders under a commit log (see ``store``).  Redelivered events are dropped against the ids already seen; only batches still
 inside the lateness allowance are consulted, and events older than the watermark (beyond
 the allowance) are not counted.
 
@@ -12,8 +11,8 @@ new events into them.  The watermark is the latest event time seen minus the lat
 allowance (one day); a session is closed and emitted once the watermark has passed its end
 by more than the gap, as no later event can reach it any more.
 
-Trending: adds per product and clock hour of event time, kept as per-batch deltas; the
-final report ranks the products of each hour.
+Trending: Spark's own windows and state count the adds per product and clock hour of event time;
+each batch writes the counts it changed, and the final report ranks the products of each hour.
 """
 
 from __future__ import annotations
@@ -161,38 +160,31 @@ class SessionStore:
             read_batches(self.spark, f"{self.root}/open", ids[-1:], SESSION_SCHEMA))
 
 
-class TrendStore:
-    """Adds per clock hour and product, as per-batch deltas of distinct new events."""
+def hourly_adds(events: DataFrame) -> DataFrame:
+    """Cart additions per clock hour and product of a stream of events, redelivered ones counted once.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log = BatchLog(spark, self.root)
-
-    def merge(self, batch: DataFrame, batch_id: int) -> bool:
-        facts = self.log.facts()
-        facts = [] if facts is None else facts.select("batch_id", "max_event_ts").collect()
-        if batch_id in {r["batch_id"] for r in facts}:
-            return False
-        mark = _watermark(facts)
-        seen = read_batches(self.spark, f"{self.root}/seen", _live_batches(facts, mark), SEEN_SCHEMA)
-        fresh = _on_time(_fresh_events(batch, history_for(seen, batch, ["event_id"])), mark)
-        adds = (fresh.where((F.lower("event_type") == ADD) & F.col("product_id").isNotNull())
-                .groupBy(F.date_trunc("hour", "event_ts").cast("timestamp_ntz").alias("window_start"),
-                         "product_id")
-                .agg(F.count(F.lit(1)).alias("adds")))
-        write_batch(adds, f"{self.root}/deltas", batch_id)
-        write_batch(fresh.select("event_id"), f"{self.root}/seen", batch_id)
-        self.log.commit(batch_id, "committed BOOLEAN, max_event_ts STRING",
-                        max_event_ts=_batch_max(fresh, facts))
-        return True
-
-    def top_products(self, n: int = TOP_PRODUCTS) -> DataFrame:
-        totals = (read_batches(self.spark, f"{self.root}/deltas", self.log.committed(), TREND_SCHEMA)
-                  .groupBy("window_start", "product_id").agg(F.sum("adds").alias("adds")))
-        w = Window.partitionBy("window_start").orderBy(F.col("adds").desc(), F.col("product_id"))
-        ranked = totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-        return ranked.select("window_start", F.col("rank").cast("int").alias("rank"), "product_id", "adds")
+    Ids are remembered, and hours kept open, for as long as an event may be late.  Watermarks need a
+    point in time, so event times, which have no time zone, are taken as UTC in between.
+    """
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    adds = events.where((F.lower("event_type") == ADD) & F.col("product_id").isNotNull())
+    adds = adds.select("event_id", "product_id", F.timestamp_micros(
+        F.timestamp_diff("MICROSECOND", epoch, F.col("event_ts"))).alias("event_time"))
+    hour = (F.unix_seconds("hour.start") / 3600).cast("int")
+    return (adds.withWatermark("event_time", f"{int(LATENESS.total_seconds())} seconds")
+            .dropDuplicatesWithinWatermark(["event_id"])
+            .groupBy(F.window("event_time", "1 hour").alias("hour"), "product_id").agg(F.count(F.lit(1)).alias("adds"))
+            .select(F.timestamp_add("HOUR", hour, epoch).alias("window_start"), "product_id", "adds"))
+
+
+def top_products(spark: SparkSession, root: str, n: int = TOP_PRODUCTS) -> DataFrame:
+    """The products added most often in each hour, by what ``run_trending`` has written under ``root``."""
+    # a count only grows, so its greatest value is its latest
+    totals = (spark.read.schema(TREND_SCHEMA).parquet(f"{root}/counts")
+              .groupBy("window_start", "product_id").agg(F.max("adds").alias("adds")))
+    w = Window.partitionBy("window_start").orderBy(F.col("adds").desc(), F.col("product_id"))
+    ranked = totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return ranked.select("window_start", F.col("rank").cast("int").alias("rank"), "product_id", "adds")
 
 
 def run_sessionization(spark: SparkSession, events_path: str, root: str,
@@ -203,12 +195,16 @@ def run_sessionization(spark: SparkSession, events_path: str, root: str,
     return store
 
 
-def run_trending(spark: SparkSession, events_path: str, root: str,
-                 max_files: int | None = None) -> TrendStore:
-    store = TrendStore(spark, root)
-    run_available(read_parquet_stream(spark, events_path, max_files),
-                  lambda b, i: store.merge(b, i), f"{root}/_stream")
-    return store
+def run_trending(spark: SparkSession, events_path: str, root: str, max_files: int | None = None) -> None:
+    """Bring the hourly counts under ``root`` up to date with all events that have arrived.
+
+    Each micro-batch writes the counts it changed to a folder of its own.  A batch that is run again
+    after a stop replaces its folder, so a restart neither loses nor repeats an event.
+    """
+    query = (hourly_adds(read_parquet_stream(spark, events_path, max_files)).writeStream.outputMode("update")
+             .foreachBatch(lambda batch, number: write_batch(batch, f"{root}/counts", number))
+             .option("checkpointLocation", f"{root}/_stream").trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def cart_sessionization(spark: SparkSession, base: str) -> DataFrame:
@@ -219,8 +215,9 @@ def cart_sessionization(spark: SparkSession, base: str) -> DataFrame:
 
 def trending_products_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Top ten added products per event-time hour after streaming all cart events."""
-    store = run_trending(spark, T.table_path(base, "cart_events"), output_dir(spark, "trending"))
-    return store.top_products()
+    root = output_dir(spark, "trending")
+    run_trending(spark, T.table_path(base, "cart_events"), root)
+    return top_products(spark, root)
 
 
 # DuckDB SQL stating the same results, used by the tests as an independent check.

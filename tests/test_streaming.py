@@ -123,10 +123,18 @@ def test_sessions_across_batches(spark, sf001, event_files):
     assert_same_rows(store.sessions(), CS.CART_SESSIONIZATION_SQL, sf001)
 
 
-def test_trending_across_batches(spark, sf001, event_files):
+def test_trending_across_batches_and_restarts(spark, sf001, event_files):
     root = os.path.join(tempfile.mkdtemp(prefix="tr-"), "store")
-    store = CS.run_trending(spark, event_files, root, max_files=1)
-    assert_same_rows(store.top_products(), CS.TRENDING_PRODUCTS_HOURLY_SQL, sf001)
+    CS.run_trending(spark, event_files, root, max_files=1)
+    assert_same_rows(CS.top_products(spark, root), CS.TRENDING_PRODUCTS_HOURLY_SQL, sf001)
+    # a stop after the last batch was written, but before it was committed
+    commits = os.path.join(root, "_stream", "commits")
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    assert int(last) > 1
+    for name in (last, f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    CS.run_trending(spark, event_files, root, max_files=1)
+    assert_same_rows(CS.top_products(spark, root), CS.TRENDING_PRODUCTS_HOURLY_SQL, sf001)
 
 
 def test_windowed_stream_drops_only_late_lines(spark, sf001, line_files):
@@ -154,16 +162,20 @@ def test_cart_state_bounded_by_allowance(spark):
     from datetime import datetime
     cols = "event_id BIGINT, shopper_id BIGINT, event_type STRING, product_id BIGINT, event_ts TIMESTAMP_NTZ, arrival_ts TIMESTAMP_NTZ"
 
-    def batch(rows):
-        return spark.createDataFrame(rows, cols)
     d = datetime
-    store = CS.TrendStore(spark, tempfile.mkdtemp(prefix="allow-"))
-    store.merge(batch([(1, 7, "add_to_cart", 5, d(2025, 1, 1, 10), d(2025, 1, 1, 10))]), 0)
-    store.merge(batch([(2, 7, "add_to_cart", 5, d(2025, 1, 5, 10), d(2025, 1, 5, 10))]), 1)
-    # event 3 is older than the watermark (day 4, 10:00): beyond the allowance, not counted;
-    # event 4 is inside it and counts once although delivered twice
-    store.merge(batch([(3, 7, "add_to_cart", 5, d(2025, 1, 2, 10), d(2025, 1, 5, 11)),
-                       (4, 7, "ADD_TO_CART", 5, d(2025, 1, 4, 12), d(2025, 1, 5, 11))]), 2)
-    store.merge(batch([(4, 7, "add_to_cart", 5, d(2025, 1, 4, 12), d(2025, 1, 5, 12))]), 3)
-    got = sorted((r["window_start"], r["adds"]) for r in store.top_products().collect())
-    assert got == [(d(2025, 1, 1, 10), 1), (d(2025, 1, 4, 12), 1), (d(2025, 1, 5, 10), 1)]
+    batches = [
+        [(1, 7, "add_to_cart", 5, d(2025, 1, 1, 10), d(2025, 1, 1, 10))],
+        [(2, 7, "add_to_cart", 5, d(2025, 1, 5, 10), d(2025, 1, 5, 10))],
+        # the watermark that the batch above sets drops late events from the batch after this one on
+        [(5, 7, "add_to_cart", 5, d(2025, 1, 5, 10, 30), d(2025, 1, 5, 10, 30))],
+        # event 3 is older than the watermark (day 4, 10:00): beyond the allowance, not counted;
+        # event 4 is inside it and counts once although delivered twice
+        [(3, 7, "add_to_cart", 5, d(2025, 1, 2, 10), d(2025, 1, 5, 11)),
+         (4, 7, "ADD_TO_CART", 5, d(2025, 1, 4, 12), d(2025, 1, 5, 11))],
+        [(4, 7, "add_to_cart", 5, d(2025, 1, 4, 12), d(2025, 1, 5, 12))]]
+    folder, root = tempfile.mkdtemp(prefix="late-events-"), tempfile.mkdtemp(prefix="allow-")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, cols).coalesce(1).write.parquet(f"{folder}/part{i:03d}")
+    CS.run_trending(spark, flat_files(folder), root, max_files=1)
+    got = sorted((r["window_start"], r["adds"]) for r in CS.top_products(spark, root).collect())
+    assert got == [(d(2025, 1, 1, 10), 1), (d(2025, 1, 4, 12), 1), (d(2025, 1, 5, 10), 2)]
