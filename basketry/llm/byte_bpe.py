@@ -36,9 +36,9 @@ from .storage import documents, stored_buckets
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Bytes of text in a block of documents; a block is put together in one task.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 # Distinct words whose ids a task remembers; beyond them, the least recently used are encoded again.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 17
 # Words whose ids are put together at once.
 GATHERED_WORDS = 1 << 18
 
@@ -207,8 +207,11 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def encoded_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Encode and decode documents: number of tokens, and digests of the ids and of the decoded bytes."""
-    return decode(encode(docs, ranks), ranks).mapInArrow(
-        _digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    content = docs.sparkSession.sparkContext.broadcast(ranks)
+    # one Python worker decodes and hashes, where decode() would start another one
+    return encode(docs, ranks).mapInArrow(
+        lambda batches: _digest(_decode(content)(batches)),
+        "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def byte_bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
