@@ -5,7 +5,7 @@ Covered, by SPDX identifier:
 * permissive: MIT, ISC, Zlib, BSL-1.0, Apache-1.1, Apache-2.0, BSD (all variants, which share their
   first paragraph), PostgreSQL, Artistic-2.0
 * copyleft: GPL-2.0, GPL-3.0, LGPL-2.0, LGPL-2.1, LGPL-3.0, AGPL-3.0, MPL-1.1, MPL-2.0, EPL-1.0, EPL-2.0,
-  CDDL-1.0, EUPL-1.2
+  CDDL (any version), CDDL-1.0, CDDL-1.1, EUPL-1.2
 * public domain: Unlicense, CC0-1.0, WTFPL
 * Creative Commons: CC-BY, CC-BY-SA, CC-BY-NC, CC-BY-ND, CC-BY-NC-SA and CC-BY-NC-ND, each in versions
   2.0, 2.5, 3.0 and 4.0
@@ -63,7 +63,9 @@ NOTICES = {
                 "{Eclipse Public License, version 1.0}"],
     "EPL-2.0": ["{Eclipse Public License v2.0}", "{Eclipse Public License v. 2.0}", "{Eclipse Public License 2.0}",
                 "{Eclipse Public License, version 2.0}"],
-    "CDDL-1.0": ["{Common Development and Distribution License}"],
+    "CDDL": ["{Common Development and Distribution License (the License)}"],
+    "CDDL-1.0": ["{Common Development and Distribution License, Version 1.0}", "{Common Development and Distribution License 1.0}"],
+    "CDDL-1.1": ["{Common Development and Distribution License, Version 1.1}", "{Common Development and Distribution License 1.1}"],
     "EUPL-1.2": ["{European Union Public Licence v. 1.2}", "{under the EUPL, version 1.2}", "{under the EUPL v1.2}"],
     "Unlicense": ["{This is free and unencumbered software released into the public domain}", "{licensed under the Unlicense}",
                   "{released under the Unlicense}"],
@@ -77,6 +79,21 @@ for _terms, _name in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "B
     for _version in ("2.0", "2.5", "3.0", "4.0"):
         NOTICES[f"CC-{_terms}-{_version}"] = _creative_commons(_terms, _name, _version)
 
-# one line that names the identifier; the variants of BSD have their own
+# one line that names the identifier; the variants of BSD have their own, and CDDL has none without a version
+_IDENTIFIERS = {"BSD": ["BSD-2-Clause", "BSD-3-Clause"], "CDDL": []}
 for _license, _notices in NOTICES.items():
-    _notices += [f"{{SPDX-License-Identifier: {x}}}" for x in (["BSD-2-Clause", "BSD-3-Clause"] if _license == "BSD" else [_license])]
+    _notices += [f"{{SPDX-License-Identifier: {x}}}" for x in _IDENTIFIERS.get(_license, [_license])]
+
+# How the whole texts of licences begin that name other licences, and about how many words they have.
+LICENSE_TEXTS = {
+    "GPL-2.0": ("{GNU General Public License Version 2, June 1991}", 3000),
+    "GPL-3.0": ("{GNU General Public License Version 3, 29 June 2007}", 5800),
+    "LGPL-2.0": ("{GNU Library General Public License Version 2, June 1991}", 4300),
+    "LGPL-2.1": ("{GNU Lesser General Public License Version 2.1, February 1999}", 4500),
+    "LGPL-3.0": ("{GNU Lesser General Public License Version 3, 29 June 2007}", 1300),
+    "AGPL-3.0": ("{GNU Affero General Public License Version 3, 19 November 2007}", 5700),
+    "MPL-2.0": ("{Mozilla Public License Version 2.0 1. Definitions}", 2700),
+    "EPL-2.0": ("{Eclipse Public License - v 2.0 The accompanying program}", 2400),
+    "CDDL-1.0": ("{Common Development and Distribution License (CDDL) Version 1.0}", 2500),
+    "CDDL-1.1": ("{Common Development and Distribution License (CDDL) Version 1.1}", 2600),
+}

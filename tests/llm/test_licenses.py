@@ -69,9 +69,35 @@ def test_usual_headers(spark):
     assert sorted((x["doc_id"], x["license"]) for x in got) == list(enumerate(want.values()))
 
 
+def test_licences_named_in_a_licence_text_do_not_count(spark):
+    filler = " ".join(f"clause{i}" for i in range(400))
+    head = {
+        "GPL-3.0": "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n",
+        "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n",
+        "MPL-2.0": "Mozilla Public License Version 2.0\n====\n1. Definitions\n",
+        "CDDL-1.1": "COMMON DEVELOPMENT AND DISTRIBUTION LICENSE (CDDL) Version 1.1\n1. Definitions.\n",
+    }
+    named = {
+        "GPL-3.0": "licensed under version 3 of the GNU Affero General Public License into a single combined work",
+        "LGPL-3.0": "incorporates the terms and conditions of version 3 of the GNU General Public License, supplemented by",
+        "MPL-2.0": "either the GNU General Public License, Version 2.0, the GNU Lesser General Public License, Version 2.1, or",
+        "CDDL-1.1": "the provisions of this license apply",
+    }
+    other = "The icons are under the MIT License."
+    rows, want = [], []
+    for i, name in enumerate(head):
+        text = f"{head[name]} {filler} {named[name]} {filler}"
+        rows += [(3 * i, text), (3 * i + 1, f"{other} {filler} {text}"), (3 * i + 2, f"{text} {filler * 15} {other}")]
+        want += [(3 * i, name), (3 * i + 1, name), (3 * i + 1, "MIT"), (3 * i + 2, name), (3 * i + 2, "MIT")]
+    rows.append((99, named["MPL-2.0"]))  # without the licence text, the names count
+    want += [(99, "GPL-2.0"), (99, "LGPL-2.1")]
+    got = L.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((x["doc_id"], x["license"]) for x in got) == sorted(want)
+
+
 def test_odd_rows(spark):
     rows = [(None, "Released under the MIT License.", "a"), (1, None, "b"), (2, "", "c"), (3, "MIT", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, license string")
     assert [tuple(x) for x in L.scan_licenses(docs).collect()] == [(None, "MIT", 1.0, 0)]
     assert L.scan_licenses(docs.limit(0)).count() == 0
-    assert L.scan_licenses(docs, {}).count() == 0
+    assert L.scan_licenses(docs, {}, texts={}).count() == 0
