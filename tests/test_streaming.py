@@ -179,3 +179,9 @@ def test_cart_state_bounded_by_allowance(spark):
     CS.run_trending(spark, flat_files(folder), root, max_files=1)
     got = sorted((r["window_start"], r["adds"]) for r in CS.top_products(spark, root).collect())
     assert got == [(d(2025, 1, 1, 10), 1), (d(2025, 1, 4, 12), 1), (d(2025, 1, 5, 10), 2)]
+
+
+def test_a_table_folder_named_like_a_file_is_streamed(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="tables-")
+    spark.read.parquet(f"{sf0001}/cart_events.parquet").repartition(3).write.parquet(f"{base}/cart_events.parquet")
+    assert_same_rows(CS.trending_products_hourly(spark, base), CS.TRENDING_PRODUCTS_HOURLY_SQL, sf0001)
