@@ -7,6 +7,7 @@ import math
 import tempfile
 
 import numpy as np
+from pyspark.ml.recommendation import ALSModel
 
 from basketry.plans import graph as G
 from basketry.plans import itemsets as I
