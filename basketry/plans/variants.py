@@ -12,7 +12,7 @@ apart per slice without a second join on the pair rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import labels as L
@@ -105,18 +105,23 @@ def pair_counts_by_store(spark: SparkSession, base: str) -> DataFrame:
 def pair_counts_rolling_28d(spark: SparkSession, base: str) -> DataFrame:
     """For every order day d, pair counts over orders of days d-27 .. d.
 
-    Each order has one day, so a window's count is the sum of its days' counts.  Every daily
-    count is sent to the 28 days whose window holds it (not past the last order day) and
-    summed there.
+    An order adds to a pair's count on its day and is taken off again 28 days later.  The running
+    sum of these changes holds from one change to the next, and is repeated for the days between.
+    Pairs are shuffled once, before any row is repeated.
     """
     lines = _lines_with(spark, base, "order_ts").withColumn("day", F.to_date("order_ts"))
-    daily = P.pair_counts(lines, "order_id", group_cols=["day"],
-                          bound_rows=_raw_lines(spark, base))
+    pairs = P.expand_pairs(lines, "order_id", carry=["day"], bound_rows=_raw_lines(spark, base))
+    daily = P.count_pairs(pairs.repartition("product1", "product2"), ["day"])
     last = order_facts(spark, base).agg(F.max(F.to_date("order_ts"))).scalar()
-    reach = F.least(F.date_add("day", ROLLING_DAYS - 1), last)
-    spread = daily.select(F.explode(F.sequence("day", reach)).alias("day"),
-                          "product1", "product2", "count")
-    return spread.groupBy("day", "product1", "product2").agg(F.sum("count").alias("count"))
+    changes = daily.select("product1", "product2", F.inline(F.array(
+        F.struct("day", "count"),
+        F.struct(F.date_add("day", ROLLING_DAYS).alias("day"), (-F.col("count")).alias("count")))))
+    per_pair = Window.partitionBy("product1", "product2").orderBy("day")
+    held = changes.select(
+        "product1", "product2", "day", F.date_sub(F.lead("day").over(per_pair), 1).alias("until"),
+        F.sum("count").over(per_pair.rowsBetween(Window.unboundedPreceding, 0)).alias("count"))
+    held = held.withColumn("until", F.least("until", last)).where("count > 0 and day <= until")
+    return held.select(F.explode(F.sequence("day", "until")).alias("day"), "product1", "product2", "count")
 
 
 def repeat_pairs_by_shopper(spark: SparkSession, base: str) -> DataFrame:

@@ -51,3 +51,9 @@ def test_time_slices_ignore_session_time_zone(spark, sf001):
         assert_same_rows(V.shopper_span_report(spark, sf001), V.SHOPPER_SPAN_REPORT_SQL, sf001)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_pairs_are_not_shuffled_after_they_are_repeated_per_day(spark, sf0001, capsys):
+    V.pair_counts_rolling_28d(spark, sf0001).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("explode(sequence(") < plan.index("Exchange")
