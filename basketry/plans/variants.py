@@ -64,17 +64,16 @@ def pair_counts_by_month(spark: SparkSession, base: str) -> DataFrame:
 def pair_trend_month_over_month(spark: SparkSession, base: str) -> DataFrame:
     """Per month (second to last month with orders) and pair: previous, current count, change.
 
-    The previous month's counts are shifted forward one month and summed with the current
-    ones in one aggregation, so no join of the two months is needed.
+    Every monthly count goes to its own month and to the next one, and both are summed there, so
+    pairs are counted once and no join of the two months is needed.
     """
     monthly = pair_counts_by_month(spark, base)
     months = order_facts(spark, base).select(F.trunc("order_ts", "month").alias("m"))
     bounds = months.agg(F.min("m").alias("first"), F.max("m").alias("last"))
-    cur = monthly.select("month", "product1", "product2",
-                         F.lit(0).cast("long").alias("prev"), F.col("count").alias("cur"))
-    prev = monthly.select(F.add_months("month", 1).alias("month"), "product1", "product2",
-                          F.col("count").alias("prev"), F.lit(0).cast("long").alias("cur"))
-    both = cur.unionByName(prev)
+    none = F.lit(0).cast("long")
+    both = monthly.select("product1", "product2", F.inline(F.array(
+        F.struct("month", none.alias("prev"), F.col("count").alias("cur")),
+        F.struct(F.add_months("month", 1).alias("month"), F.col("count").alias("prev"), none.alias("cur")))))
     summed = both.groupBy("month", "product1", "product2").agg(
         F.sum("prev").alias("prev_count"), F.sum("cur").alias("cur_count"))
     first = bounds.select("first").scalar()

@@ -57,3 +57,8 @@ def test_pairs_are_not_shuffled_after_they_are_repeated_per_day(spark, sf0001, c
     V.pair_counts_rolling_28d(spark, sf0001).explain()
     plan = capsys.readouterr().out
     assert plan.index("explode(sequence(") < plan.index("Exchange")
+
+
+def test_monthly_pairs_are_counted_once_for_both_months(spark, sf0001, capsys):
+    V.pair_trend_month_over_month(spark, sf0001).explain()
+    assert "Union" not in capsys.readouterr().out
