@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import pairs as P
-from ..session import materialize
+from ..session import bounded_broadcast, materialize, stored
 from ..sources import tables as T
 
 MIN_EDGE_ORDERS = 5
@@ -21,6 +21,8 @@ DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-7
 MAX_ROUNDS = 200
 CHECK_EVERY = 5
+# Up to so many products, their scores are broadcast to the edges instead of shuffling these.
+BROADCAST_NODES = 5_000_000
 COMMUNITY_ROUNDS = 10
 COMMUNITY_MIN_ORDERS = 3
 COMMUNITY_MIN_LIFT = 2.0
@@ -79,29 +81,28 @@ def pagerank(edges: DataFrame, damping: float = DAMPING) -> DataFrame:
     A walker moves from p to q with probability w(p, q) / sum of p's weights, and with
     probability 1 - damping jumps to a uniformly chosen node.  Every node has an edge, so
     no probability mass is lost.
+
+    The edges are written once and stay where they are.  Each round sends them the scores, one row
+    per node, adds up what flows to a node per task, and writes the new scores.
     """
-    links = directed(edges)
-    out_weight = links.groupBy("src").agg(F.sum("count").alias("_w"))
-    moves = materialize(links.join(out_weight, "src")
-                        .select("src", "dst", (F.col("count") / F.col("_w")).alias("p")))
-    nodes = out_weight.select(F.col("src").alias("node"))
-    n = nodes.count()
-    ranks = materialize(nodes.withColumn("score", F.lit(1.0 / n)))
+    links = directed(stored(edges, "edges"))
+    ranks = stored(links.groupBy(F.col("src").alias("node")).agg(F.sum("count").alias("weight")), "weights")
+    n = ranks.count()
+    if not n:
+        return ranks.select("node", F.lit(0.0).alias("score"))
+    ranks = ranks.withColumn("score", F.lit(1.0 / n))
     teleport = (1.0 - damping) / n
-    for i in range(1, MAX_ROUNDS + 1):
-        flow = (moves.join(ranks.withColumnRenamed("node", "src"), "src")
-                .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("f")))
-        new = (nodes.join(flow, "node", "left")
-               .select("node", (F.lit(teleport) + F.lit(damping) * F.coalesce("f", F.lit(0.0))).alias("score")))
-        if i % CHECK_EVERY == 0:
-            new = materialize(new)
-            delta = (new.join(ranks.withColumnRenamed("score", "old"), "node")
-                     .agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0])
-            ranks = new
-            if delta is None or delta < PAGERANK_TOLERANCE:
-                return ranks
-        else:
-            ranks = new
+    for _ in range(MAX_ROUNDS):
+        share, _ = bounded_broadcast(ranks.select(F.col("node").alias("src"), (F.col("score") / F.col("weight")).alias("share")),
+                                     BROADCAST_NODES)
+        flow = (links.join(share, "src").groupBy(F.col("dst").alias("node"))
+                .agg(F.sum(F.col("count") * F.col("share")).alias("flow")))
+        new = stored(ranks.withColumnRenamed("score", "old").join(flow, "node").select(
+            "node", "weight", "old", (F.lit(teleport) + F.lit(damping) * F.col("flow")).alias("score")), "scores")
+        delta = new.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0]
+        ranks = new.drop("old")
+        if delta < PAGERANK_TOLERANCE:
+            return ranks.drop("weight")
     raise RuntimeError(f"scores have not settled after {MAX_ROUNDS} rounds")
 
 
