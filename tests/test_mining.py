@@ -191,3 +191,19 @@ def test_reorder_probabilities_are_calibrated(spark, sf001):
     assert (lines, sum(x["reorders"] for x in got)) == want
     assert [x["mean_probability"] for x in got] == sorted(x["mean_probability"] for x in got)
     assert sum(abs(x["mean_probability"] - x["observed_rate"]) * x["lines"] for x in got) / lines <= 0.1
+
+
+def test_one_wide_shopper_makes_no_other_list_long(spark, sf0001, monkeypatch):
+    asked, real = [], ALSModel.recommendForUserSubset
+    monkeypatch.setattr(ALSModel, "recommendForUserSubset",
+                        lambda self, users, n: asked.append(n * users.count()) or real(self, users, n))
+    shoppers = L.als_recommendations(spark, sf0001).select("shopper_id").distinct().count()
+    bought = L._history(spark, sf0001).select("shopper_id", "product_id").distinct().count()
+    assert 10 * shoppers + bought <= sum(asked) <= 10 * shoppers + 2 * bought
+
+
+def test_learned_jobs_score_features_that_are_written_once(spark, sf0001, capsys):
+    L.product_segments_kmeans(spark, sf0001).explain()
+    assert "posexplode" not in capsys.readouterr().out
+    L.reorder_prediction(spark, sf0001).explain()
+    assert "Window" not in capsys.readouterr().out
