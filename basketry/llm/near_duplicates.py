@@ -23,12 +23,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from . import tokens
 from .components import connected_components
-from .storage import documents, stored
+from .storage import documents, sent_ids, stored
 
 # A group of similar documents, and a block of queries against it, hold about this many shingles.
 GROUP_SHINGLES = 250_000
@@ -171,9 +171,9 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, num: int = 80, den:
     sets = rows.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("node"))
     # most marks are in one document only and go before equal sets from different tasks are joined
     marked = rows.select("doc_id", F.explode("marks").alias("mark"))
-    several = marked.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
+    several = marked.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("mark"))).where("n > 1").drop("n")
     nodes = rows.join(sets, key).select("doc_id", "node").distinct()
-    entries = stored(marked.join(several, "mark").join(nodes, "doc_id").select("node", "mark").distinct(), "common-marks")
+    entries = stored(several.join(nodes, "doc_id").select("node", "mark").distinct(), "common-marks")
     holders = entries.groupBy("mark").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     shared = stored(entries.join(holders, "mark"), "shared-marks")
 
@@ -197,8 +197,10 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, num: int = 80, den:
     members = (home.select("node", place.alias("asked")).join(blocks.where("n > 1"), "asked")
                .select("node", "asked", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
                        F.lit(True).alias("member")))
-    work = asks.unionByName(members)
-    texts = (docs.withColumnRenamed("doc_id", "node").join(work, "node")
+    work = stored(asks.unionByName(members), "comparisons")
+    # most texts have no part in any comparison and are not shuffled
+    compared = docs.withColumnRenamed("doc_id", "node").join(sent_ids(work.select("node"), "compared"), "node", "left_semi")
+    texts = (compared.join(work, "node")
              .select("node", "asked.group", "asked.part", "block", "member", "text"))
     links = texts.groupBy("group", "part", "block").applyInArrow(_open_group(width, num, den), "a long, b long")
 
@@ -220,4 +222,4 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, num: int = 80, den: in
     Documents without words and rows without ``doc_id`` all stay.
     """
     classes = near_duplicate_classes(docs, width, num, den)
-    return docs.join(classes.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    return docs.join(sent_ids(classes.where("doc_id <> component_id").select("doc_id"), "near-duplicates"), "doc_id", "left_anti")

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from basketry.llm import near_duplicates as N
+from basketry.llm.storage import sent_ids
 
 
 def brute(rows, width, num, den):
@@ -81,3 +82,14 @@ def test_long_text(spark):
     docs = spark.createDataFrame([(1, text), (2, text[:-1])], "doc_id long, text string")
     assert [tuple(r) for r in N.near_duplicate_classes(docs).orderBy("doc_id").collect()] == [
         (1, 199_996, 1), (2, 199_996, 1)]
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_texts_stay_where_they_are(spark, monkeypatch, most):
+    """Ids are sent to the texts while they are few, and joined by a shuffle beyond that."""
+    monkeypatch.setattr(sent_ids, "__defaults__", (most,))
+    rows = [(i, " ".join(f"w{i // 2}x{k}" for k in range(30))) for i in range(20)] + [(None, "no id"), (30, None)]
+    kept = N.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in kept.collect()} == {*range(0, 20, 2), None, 30}
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert ("strategy=broadcast" in plan) == (most > 0)
