@@ -15,6 +15,7 @@ import pyspark
 import pytest
 
 from basketry.plans import csv_job as J
+from basketry.sources import csv_sink
 from basketry.sources.csv_sink import write_single_csv
 from basketry.sources.text import scan_numbered_lines
 from basketry.streaming.ingest import ingest_csv_files, read_purchases
@@ -106,6 +107,23 @@ def test_empty_result_still_has_header(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="sink-"), "out")
     write_single_csv(spark.createDataFrame([], "product1 INT, product2 INT, count INT"), out)
     assert read_text_parts(out) == ["product1,product2,count"]
+    write_single_csv(spark.createDataFrame([], "product1 INT, product2 INT, count INT"), out, ["count"])
+    assert read_text_parts(out) == ["product1,product2,count"]
+
+
+def test_many_tasks_sort_and_one_writes(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="sink-")
+    monkeypatch.setattr(csv_sink, "output_dir", lambda *_: f"{root}/sorted rows")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(5000).selectExpr("id * 37 % 5000 AS a", "id % 7 AS b", "if(id % 3 = 0, null, 'x, y') AS c")
+        write_single_csv(df, f"{root}/out", [df.b.desc(), df.a])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = sorted((-(i % 7), i * 37 % 5000, "" if i % 3 == 0 else '"x, y"') for i in range(5000))
+    assert read_text_parts(f"{root}/out") == ["a,b,c"] + [f"{a},{-b},{c}" for b, a, c in want]
+    assert len(glob.glob(f"{root}/out/part-*")) == 1
+    assert len(glob.glob(f"{root}/sorted rows/part-*")) > 1
 
 
 @pytest.mark.parametrize("path,want", [
