@@ -11,6 +11,8 @@ Pair expansion is the expensive step: a basket of k distinct products gives k(k-
   broadcast.  Each big basket is split into hash blocks of about ``block_size`` products,
   and every pair of blocks becomes its own group.  So one huge order spreads over many
   tasks instead of being gathered into one, and its pairs are still produced exactly once.
+* Baskets are dealt to tasks by the number of pairs they give, not by their own size, which says
+  little about it.  So the partial counts of a task stay small however large the input is.
 
 Every pair is emitted once per basket, so counting pair rows counts distinct baskets.
 """
@@ -29,6 +31,8 @@ from ..session import bounded_broadcast, materialize
 DEFAULT_BLOCK_SIZE = 1024
 # Largest list of big baskets that is broadcast; beyond it the joins shuffle.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Pair rows that a task makes on average at most; their partial counts take about 1 GB.
+PAIR_ROWS_PER_TASK = 8_000_000
 
 _ITEM = "_item"
 
@@ -62,8 +66,20 @@ def _carried(attrs: list[str]) -> list:
     return [F.min(a).alias(a) for a in attrs]
 
 
-def _pairs_small(rows: DataFrame, keys: list[str], attrs: list[str], p1: str, p2: str) -> DataFrame:
-    baskets = rows.groupBy(*keys).agg(*_carried(attrs),
+def dealt_by_pairs(rows: DataFrame, keys: list[str], pair_rows: int | None) -> DataFrame:
+    """``rows`` partitioned by ``keys`` so finely that tasks make few of the ``pair_rows`` each.
+
+    Spark merges small partitions, but leaves those alone whose number is given.
+    """
+    tasks = -(-(pair_rows or 0) // PAIR_ROWS_PER_TASK)
+    if tasks <= 1:
+        return rows
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def _pairs_small(rows: DataFrame, keys: list[str], attrs: list[str], p1: str, p2: str,
+                 pair_rows: int | None) -> DataFrame:
+    baskets = dealt_by_pairs(rows, keys, pair_rows).groupBy(*keys).agg(*_carried(attrs),
                                       F.sort_array(F.collect_set(_ITEM)).alias("_items"))
     return _pairs_of_sorted_set(baskets, keys + attrs, "_items", p1, p2)
 
@@ -120,10 +136,12 @@ def expand_pairs(df: DataFrame, basket_cols: str | Sequence[str] = "order_id",
 
     sized = rows if bound_rows is None else bound_rows.select(*keys)
     line_counts = sized.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lines"))
-    over = line_counts.where(F.col("_lines") > block_size).select(*keys)
+    n = F.least("_lines", F.lit(block_size))
+    largest, pair_rows = line_counts.agg(F.max("_lines"), F.sum((n * (n - 1) / 2).cast("long"))).first()
     # the usual case, no basket above a block, costs one aggregation and nothing written
-    if over.isEmpty():
-        return _pairs_small(rows, keys, attrs, p1, p2)
+    if (largest or 0) <= block_size:
+        return _pairs_small(rows, keys, attrs, p1, p2, pair_rows)
+    over = line_counts.where(F.col("_lines") > block_size).select(*keys)
     candidates, _ = bounded_broadcast(over, broadcast_rows)
 
     cand_rows = _null_safe_join(rows, candidates, keys, "left_semi")
@@ -132,11 +150,11 @@ def expand_pairs(df: DataFrame, basket_cols: str | Sequence[str] = "order_id",
         cand_items.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k")), broadcast_rows)
     big, n_big = bounded_broadcast(sizes.where(F.col("_k") > block_size), broadcast_rows)
     if n_big == 0:
-        return _pairs_small(rows, keys, attrs, p1, p2)
+        return _pairs_small(rows, keys, attrs, p1, p2, pair_rows)
 
     small_rows = _null_safe_join(rows, big, keys, "left_anti")
     big_items = _null_safe_join(cand_items, big, keys, "inner")
-    return (_pairs_small(small_rows, keys, attrs, p1, p2)
+    return (_pairs_small(small_rows, keys, attrs, p1, p2, pair_rows)
             .unionByName(_pairs_blocked(big_items, keys, attrs, block_size, p1, p2)))
 
 

@@ -90,6 +90,16 @@ def test_blocked_pair_rows_are_unique(spark):
     assert pairs.where("product1 >= product2").count() == 0
 
 
+def test_tasks_make_few_pairs_each(spark, monkeypatch):
+    rows = [(order, product) for order in range(40) for product in range(order % 7, 20)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    want = counted(P.pair_counts(df))
+    monkeypatch.setattr(P, "PAIR_ROWS_PER_TASK", 200)
+    pairs = P.expand_pairs(df)
+    assert pairs.rdd.getNumPartitions() >= pairs.count() / 200
+    assert counted(P.pair_counts(df)) == want == dict(brute_force(rows))
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 12), st.one_of(st.none(), st.integers(-3, 40))),
                 max_size=120),
