@@ -37,7 +37,10 @@ def follow_ups(lines: DataFrame, headers: DataFrame) -> DataFrame:
     old, new = held.where("before = 1").drop("before"), held.where("before = 0").drop("before")
     new = new.withColumnRenamed("product_id", "next_product_id")
     count = F.count(F.lit(1))
-    return (old.join(new, "step").groupBy("product_id", "next_product_id").agg(count.alias("steps"))
+    made = (held.groupBy("step").agg(F.sum("before").alias("a"), count.alias("n"))
+            .agg(F.sum(F.col("a") * (F.col("n") - F.col("a")))).first()[0])
+    dealt = [P.dealt_by_pairs(side, ["step"], made) for side in (old, new)]
+    return (dealt[0].join(dealt[1], "step").groupBy("product_id", "next_product_id").agg(count.alias("steps"))
             .join(old.groupBy("product_id").agg(count.alias("n1")), "product_id")
             .join(new.groupBy("next_product_id").agg(count.alias("n2")), "next_product_id")
             .select("product_id", "next_product_id", "steps",

@@ -61,3 +61,14 @@ def test_recall_is_the_same_for_any_short_list(spark, sf001, monkeypatch):
     want = S.basket_completion_recall(spark, sf001).collect()
     monkeypatch.setattr(S, "SHORT_LIST", 1)
     assert S.basket_completion_recall(spark, sf001).collect() == want
+
+
+def test_follow_ups_in_many_tasks(spark, monkeypatch):
+    lines = spark.createDataFrame([(o, p) for o in range(30) for p in range(o % 5, o % 5 + 6)], "order_id long, product_id long")
+    headers = spark.range(30).selectExpr("id AS order_id", "id % 4 AS shopper_id", "timestamp_seconds(id) AS order_ts",
+                                         "timestamp_seconds(id) AS updated_at")
+    want = sorted(map(tuple, S.follow_ups(lines, headers).collect()))
+    monkeypatch.setattr(S.P, "PAIR_ROWS_PER_TASK", 20)
+    found = S.follow_ups(lines, headers)
+    assert sorted(map(tuple, found.collect())) == want and want
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
