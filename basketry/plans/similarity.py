@@ -9,12 +9,14 @@ partition is split.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.names import clean_name
 from ..operators import pairs as P
-from ..session import bounded_broadcast
+from ..session import bounded_broadcast, stored
 from ..sources import tables as T
 
 # Largest per-product table broadcast to the pair rows.
@@ -22,6 +24,8 @@ PRODUCT_BROADCAST_ROWS = 5_000_000
 TOP_PARTNERS = 10
 TOP_PRODUCTS = 20
 COMPLETIONS = 5
+# Partners of each product that usually suffice to tell an order's best completions.
+LISTED_PARTNERS = 40
 
 
 def _purchases(spark: SparkSession, base: str) -> DataFrame:
@@ -179,27 +183,67 @@ def department_pair_counts(spark: SparkSession, base: str) -> DataFrame:
             .select("department1", "department2", "department_name1", "department_name2", "count"))
 
 
-def basket_completion_recommendations(spark: SparkSession, base: str) -> DataFrame:
-    """For every order, the five products not in it most often bought with its products.
+def _listed(partners: DataFrame, width: int) -> DataFrame:
+    """The first ``width`` partners of each product, with ``rest``, the most that any later one counts.
 
-    score(q) = sum over the basket's products p of c(p, q).  Each basket product is joined
-    to its partners (both directions of the pair counts), the scores are summed per (order,
-    candidate), and candidates already in the basket are removed by an anti join.  The top
-    five per order use a group-limited window.
+    Each product also lists itself, without a count, which tells what a basket holds.
     """
-    lines = _purchases(spark, base)
-    items = lines.select("order_id", "product_id").distinct()
-    partners = both_directions(P.pair_counts(lines))
-    scored = (items.join(partners, "product_id")
-              .select("order_id", F.col("partner_id").alias("product_id"), "count"))
-    # summed first (partially, before the shuffle), then products already in the basket are
-    # removed; both steps are keyed by (order, product), so they share one partitioning
-    summed = scored.groupBy("order_id", "product_id").agg(F.sum("count").alias("score"))
-    scores = summed.join(items, ["order_id", "product_id"], "left_anti")
-    top = top_per_key(scores, "order_id", [F.col("score").desc(), F.col("product_id")], COMPLETIONS)
+    ranked = stored(top_per_key(partners, "product_id", [F.col("count").desc(), F.col("partner_id")], width + 1), "ranked-partners")
+    rest = ranked.groupBy("product_id").agg(
+        F.coalesce(F.max(F.when(F.col("rank") > width, F.col("count"))), F.lit(0)).alias("rest"))
+    return (ranked.where(F.col("rank") <= width).join(rest, "product_id").select("product_id", "partner_id", "count", "rest")
+            .unionByName(rest.select("product_id", F.col("product_id").alias("partner_id"),
+                                     F.lit(None).cast("long").alias("count"), "rest")))
+
+
+def completions(items: DataFrame, partners: DataFrame, most: int = COMPLETIONS, width: int = LISTED_PARTNERS) -> DataFrame:
+    """For every order, the ``most`` products not in it most often bought with its products.
+
+    ``items`` holds distinct ``order_id`` and ``product_id``, ``partners`` pair counts in both directions;
+    both are read several times.  score(q) = sum over the basket's products p of c(p, q).  Popular products have very many
+    partners, so only the first ``width`` of each product are added up at first.  What the others can
+    add is bounded, which tells the few products that may be among the best; only those are scored in
+    full.  Orders whose best products could still be unlisted are looked at again with longer lists.
+    """
+    order = Window.partitionBy("order_id")
+    best = order.orderBy(F.col("seen").desc_nulls_last())
+    baskets, scores = items, []
+    while True:
+        held = partners.join(baskets.select("product_id").distinct(), "product_id", "left_semi")
+        lists, _ = bounded_broadcast(_listed(held, width), PRODUCT_BROADCAST_ROWS)
+        own = F.col("count").isNull()
+        # a listed partner takes several times the memory of a pair that is only counted
+        dealt = P.dealt_by_pairs(baskets, ["order_id"], 4 * width * baskets.count())
+        seen = (dealt.join(lists, "product_id").groupBy("order_id", "partner_id")
+                .agg(F.max(own).alias("own"), F.sum("count").alias("seen"),
+                     F.sum(F.when(~own, F.col("rest"))).alias("known"), F.sum(F.when(own, F.col("rest"))).alias("rest"))
+                .withColumn("seen", F.when(~F.col("own"), F.col("seen")))
+                .withColumn("place", F.row_number().over(best))
+                .withColumn("least", F.coalesce(F.max(F.when(F.col("place") == most, F.col("seen"))).over(order), F.lit(0)))
+                .withColumn("rest", F.coalesce(F.sum("rest").over(order), F.lit(0)))
+                .withColumn("open", (F.col("rest") > 0) & (F.col("rest") >= F.col("least"))))
+        # an open order is one row here: its first
+        found = stored(seen.where("open and place = 1 or not open and not own and seen + rest - known >= least")
+                       .select("order_id", "partner_id", "seen", "open", (F.col("rest") == F.col("known")).alias("full")), "completions")
+        scores.append(found.where("not open and full").select("order_id", F.col("partner_id").alias("product_id"), F.col("seen").alias("score")))
+        scores.append(found.where("not open and not full").select("order_id", "partner_id").join(items, "order_id")
+                      .join(partners, ["product_id", "partner_id"])
+                      .groupBy("order_id", F.col("partner_id").alias("product_id")).agg(F.sum("count").alias("score")))
+        again = found.where("open").select("order_id")
+        if again.isEmpty():
+            break
+        baskets, width = stored(baskets.join(again, "order_id", "left_semi"), "open-baskets"), 8 * width
+    top = top_per_key(reduce(DataFrame.unionByName, scores), "order_id", [F.col("score").desc(), F.col("product_id")], most)
     return top.select("order_id", F.col("rank").cast("int").alias("rank"), "product_id", "score")
 
 
+def basket_completion_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """For every order, the five products not in it most often bought with its products."""
+    lines = _purchases(spark, base)
+    return completions(stored(lines.select("order_id", "product_id").distinct(), "baskets"),
+                       stored(both_directions(P.pair_counts(lines)), "partners"))
+
+
 # DuckDB SQL stating the same results, used by the tests as an independent check.
 _ITEMS = """items AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE product_id IS NOT NULL),
 counts AS (SELECT a.product_id AS product1, b.product_id AS product2, count(*) AS count

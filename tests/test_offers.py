@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 
 from basketry.operators import pairs as P
 from basketry.plans import offers as O
 from basketry.plans import sequences as S
+from basketry.plans import similarity
 
 from .conftest import assert_same_rows, duck
 
@@ -72,3 +73,22 @@ def test_follow_ups_in_many_tasks(spark, monkeypatch):
     found = S.follow_ups(lines, headers)
     assert sorted(map(tuple, found.collect())) == want and want
     assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_completions_add_up_few_partners_of_popular_products(spark):
+    # made-up baskets: product 0 is in all of them, so it has every other product as a partner
+    rng = random.Random(5)
+    baskets = {o: {0} | {int(rng.paretovariate(0.5)) % 60 for _ in range(rng.randint(0, 5))} for o in range(150)}
+    items = spark.createDataFrame([(o, p) for o, b in baskets.items() for p in b], "order_id long, product_id long")
+    counts = Counter(pair for b in baskets.values() for pair in permutations(b, 2))
+    partners = spark.createDataFrame([(p, q, n) for (p, q), n in counts.items()], "product_id long, partner_id long, count long")
+    want = set()
+    for order, basket in baskets.items():
+        scores = Counter()
+        for (p, q), n in counts.items():
+            if p in basket and q not in basket:
+                scores[q] += n
+        best = sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:5]
+        want |= {(order, rank, q, n) for rank, (q, n) in enumerate(best, 1)}
+    for width in (2, 100):
+        assert {tuple(r) for r in similarity.completions(items, partners, 5, width).collect()} == want
