@@ -9,9 +9,9 @@ from ..operators import pairs as P
 from ..operators.versions import newest_version
 from ..session import stored
 from ..sources import tables as T
-from .similarity import both_directions, top_per_key
+from .similarity import both_directions, completions
 
-# Partners of each product that usually suffice to tell that a hidden product is not recommended.
+# Partners of each product that usually suffice to tell the best completions of a basket.
 SHORT_LIST = 30
 
 
@@ -65,9 +65,7 @@ def completion_recall(lines: DataFrame, headers: DataFrame, most: int = 5) -> Da
     The product last put into the cart is hidden from every shopper's last order.  All others are
     ranked by how often they were bought with the visible ones, in orders that are no one's last.
 
-    A hidden product's rank is one more than the number of products that beat it, so no list of
-    recommendations is made.  For most orders the few best partners of the visible products already
-    beat the hidden one ``most`` times.  Only for the rest are all partners scored.
+    A hidden product counts as found at its place among the ``most`` best completions of the visible ones.
     """
     lines = lines.where("product_id is not null")
     last = stored(last_orders(headers), "last-orders")
@@ -78,28 +76,11 @@ def completion_recall(lines: DataFrame, headers: DataFrame, most: int = 5) -> Da
              .withColumn("hidden", F.max(F.struct("place", "product_id")).over(per_order)["product_id"])
              .withColumn("size", F.count(F.lit(1)).over(per_order)).where("size > 1"))
     tests = stored(tests.select("order_id", "product_id", "hidden"), "test-baskets")
-    visible = tests.where("product_id <> hidden")
-    own = (visible.join(partners.withColumnRenamed("partner_id", "hidden"), ["product_id", "hidden"])
-           .groupBy("order_id").agg(F.sum("count").alias("own")))
-    scored = stored(visible.join(own, "order_id"), "scored-baskets")
-
-    def beaten(baskets: DataFrame, lists: DataFrame) -> DataFrame:
-        """Per order, the products outside the basket that beat the hidden one by these partner lists."""
-        found = (baskets.join(lists, "product_id").groupBy("order_id", "partner_id")
-                 .agg(F.sum("count").alias("score"), F.first("own").alias("own"), F.first("hidden").alias("hidden"))
-                 .where("score > own or score = own and partner_id < hidden"))
-        return (found.join(tests.select("order_id", F.col("product_id").alias("partner_id")), ["order_id", "partner_id"], "left_anti")
-                .groupBy("order_id").agg(F.count(F.lit(1)).alias("ahead")))
-
-    short = top_per_key(partners, "product_id", [F.col("count").desc(), F.col("partner_id")], SHORT_LIST).drop("rank")
-    missed = beaten(scored, short).where(F.col("ahead") >= most).select("order_id")
-    close = stored(scored.join(missed, "order_id", "left_anti"), "close-baskets")
-    ahead = beaten(close, partners)
-    ranks = close.select("order_id").distinct().join(ahead, "order_id", "left").select(
-        (F.coalesce("ahead", F.lit(0)) + 1).alias("rank"))
+    best = completions(tests.where("product_id <> hidden").select("order_id", "product_id"), partners, most, SHORT_LIST)
+    ranks = best.join(tests.select("order_id", F.col("hidden").alias("product_id")).distinct(), ["order_id", "product_id"])
     all_tests = tests.agg(F.count_distinct("order_id").alias("test_orders")).where("test_orders > 0")
     ks = F.explode(F.sequence(F.lit(1), F.lit(most))).alias("k")
-    hits = (ranks.where(F.col("rank") <= most).select(F.explode(F.sequence(F.col("rank").cast("int"), F.lit(most))).alias("k"))
+    hits = (ranks.select(F.explode(F.sequence(F.col("rank"), F.lit(most))).alias("k"))
             .groupBy("k").agg(F.count(F.lit(1)).alias("hits")))
     return (all_tests.select(ks, "test_orders").join(hits, "k", "left")
             .select("k", "test_orders", F.coalesce("hits", F.lit(0)).alias("hits"))
