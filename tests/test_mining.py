@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import re
 import tempfile
 
 import numpy as np
@@ -57,6 +58,12 @@ def test_triples_include_bulk_orders(spark):
     assert got.where("count <> 3").count() == 0
 
 
+def test_triples_are_counted_without_a_shuffle(spark, sf001):
+    plan = I.frequent_triples(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert shuffled_by and max(keys.count("#") for keys in shuffled_by) < 3
+
+
 def test_frequent_itemsets_and_rules(spark, sf001):
     bs = baskets(sf001)
     n = len(bs)
