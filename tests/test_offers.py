@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
 
 from basketry.operators import pairs as P
@@ -92,3 +93,24 @@ def test_completions_add_up_few_partners_of_popular_products(spark):
         want |= {(order, rank, q, n) for rank, (q, n) in enumerate(best, 1)}
     for width in (2, 100):
         assert {tuple(r) for r in similarity.completions(items, partners, 5, width).collect()} == want
+
+
+def test_substitutes_in_many_blocks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(O.cosines, "BLOCK", 4)
+    assert_same_rows(O.product_substitutes(spark, sf001), O.PRODUCT_SUBSTITUTES_SQL, sf001)
+
+
+@pytest.mark.parametrize("dense", [0, 0.3, 2])
+def test_inner_products_by_columns_and_by_lists(monkeypatch, dense):
+    for name, value in (("DENSE", dense), ("ROWS", 3), ("PRODUCTS", 5)):
+        monkeypatch.setattr(O.cosines, name, value)
+    vectors = np.random.default_rng(2).integers(0, 9, (20, 15)) * (np.random.default_rng(3).random((20, 15)) < 0.3)
+    row, place = np.nonzero(vectors)
+    first = np.arange(20) % 3 == 0
+    a, b = (O.cosines._Side(x, row, place, vectors[row, place], 15) for x in (first, ~first))
+    found = np.vstack([x for _, x in O.cosines._dots(a, b)])
+    assert (found == vectors[first] @ vectors[~first].T).all()
+
+
+def test_halves_are_rounded_up():
+    assert O.cosines._rounded(np.array([[0.0078125, 0.1234564999, 1.0]])).tolist() == [[7813, 123456, 1000000]]
