@@ -17,7 +17,8 @@ from . import tokens
 _NO_LETTER = np.ones(256, bool)
 _NO_LETTER[ord("a"):ord("z") + 1] = False
 _NO_LETTER[128:] = False
-SLICE_BYTES = 4 << 20
+# Texts are taken in slices of about this many bytes; a slice needs some sixty times as much memory.
+SLICE_BYTES = 1 << 20
 
 
 def features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray, sizes: Sequence[int],

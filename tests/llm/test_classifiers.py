@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -76,3 +77,14 @@ def test_toxicity_of_held_out_and_misspelled_texts(spark):
     assert [(x["score"], x["predicted"]) for x in got] == [(0, 0)] * 3
     nothing = spark.createDataFrame([], "doc_id long, text string, toxic int")
     assert toxicity.score(nothing, toxicity.fit_on(nothing)).count() == 0
+
+
+def test_scoring_takes_little_memory_for_many_texts():
+    r = random.Random(4)
+    texts = pa.array([sentence(r, "aa", 2_000) for _ in range(60)] * 8)
+    model = toxicity.Model(np.ones((toxicity.ROWS, 1)), np.array([[0.0, 1.0]]), np.zeros(2))
+    tracemalloc.start()
+    model.scores(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert texts.nbytes > 5e6 and peak < 100e6
