@@ -359,6 +359,7 @@ def pair_lift_by_department(spark: SparkSession, base: str) -> DataFrame:
             .join(visits.withColumnRenamed("department_id", "department2"), "order_id")
             .groupBy("department1", "department2").agg(F.count(F.lit(1)).alias("_d")))
     pairs = with_product_orders(P.pair_counts(lines), product_stats(lines))
+    homes, _ = bounded_broadcast(homes, PRODUCT_BROADCAST_ROWS)  # or all pairs would be shuffled twice more
     for i in ("1", "2"):
         pairs = pairs.join(homes.select(F.col("product_id").alias("product" + i),
                                         F.col("department_id").alias("department" + i)), "product" + i)

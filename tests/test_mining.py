@@ -13,6 +13,7 @@ from pyspark.ml.recommendation import ALSModel
 from basketry.plans import graph as G
 from basketry.plans import itemsets as I
 from basketry.plans import learning as L
+from basketry.plans import similarity
 
 from .conftest import assert_same_rows, duck
 
@@ -214,3 +215,12 @@ def test_learned_jobs_score_features_that_are_written_once(spark, sf0001, capsys
     assert "posexplode" not in capsys.readouterr().out
     L.reorder_prediction(spark, sf0001).explain()
     assert "Window" not in capsys.readouterr().out
+
+
+def test_departments_are_looked_up_without_moving_the_pairs(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the catalogue were large
+    try:
+        plan = similarity.pair_lift_by_department(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange hashpartitioning" in plan and not re.search(r"Exchange hashpartitioning\(product[12]#\d+L, \d+\)", plan)
